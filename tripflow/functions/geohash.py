@@ -7,11 +7,14 @@ longitude.  Dividing by that exact dyadic step is correctly rounded and never
 crosses a cell edge, so the result equals plain bisection, where a value on
 a midpoint goes to the upper half.  The top edge (180 or 90) is folded into
 the last cell.
+
+The cell is built in staged projections (axis indexes, then the interleaved
+code, then the letters) so each stage refers to the previous one by name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 32-letter geohash alphabet, in value order.
@@ -22,32 +25,41 @@ _AXIS_BITS = CELL_CHARS * 5 // 2
 _CELLS = 1 << _AXIS_BITS
 
 
-def _axis_index(value: Column, span: float) -> Column:
-    step = span / _CELLS
-    raw = F.floor(value / F.lit(step)) + F.lit(_CELLS // 2)
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(_CELLS - 1))
-
-
-def _spread_bits(v: Column) -> Column:
-    """Insert a zero bit above each of the low 16 bits (Morton spreading)."""
-    v = F.shiftleft(v, 8).bitwiseOR(v).bitwiseAND(F.lit(0x00FF00FF))
-    v = F.shiftleft(v, 4).bitwiseOR(v).bitwiseAND(F.lit(0x0F0F0F0F))
-    v = F.shiftleft(v, 2).bitwiseOR(v).bitwiseAND(F.lit(0x33333333))
-    v = F.shiftleft(v, 1).bitwiseOR(v).bitwiseAND(F.lit(0x55555555))
-    return v
-
-
-def geohash6(lon: Column, lat: Column) -> Column:
-    """Six-character geohash of a point; null when either coordinate is null."""
-    x = _axis_index(lon, 360.0)
-    y = _axis_index(lat, 180.0)
-    code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
-    chars = [
-        F.substr(
-            F.lit(GEOHASH_ALPHABET),
-            F.shiftright(code, 5 * (CELL_CHARS - 1 - i)).bitwiseAND(F.lit(31)) + 1,
-            F.lit(1),
-        )
-        for i in range(CELL_CHARS)
-    ]
-    return F.when(lon.isNull() | lat.isNull(), F.lit(None).cast("string")).otherwise(F.concat(*chars))
+def axis_index(value: Column, span: float) -> Column:
+    """Cell index along one axis of total width ``span`` (360 or 180 degrees)."""
+    raw = F.floor(value / F.lit(span / _CELLS)) + F.lit(_CELLS // 2)
+    return F.when(value.isNotNull(), F.least(F.greatest(raw, F.lit(0)), F.lit(_CELLS - 1)))
+
+
+def interleave(x: Column, y: Column) -> Column:
+    """30-bit code with the bits of ``x`` and ``y`` alternating, ``x`` in the higher place."""
+    terms = []
+    for bit in range(_AXIS_BITS):
+        terms.append(F.shiftleft(F.shiftright(x, bit).bitwiseAND(F.lit(1)), 2 * bit + 1))
+        terms.append(F.shiftleft(F.shiftright(y, bit).bitwiseAND(F.lit(1)), 2 * bit))
+    code = terms[0]
+    for term in terms[1:]:
+        code = code.bitwiseOR(term)
+    return code
+
+
+def cell_letters(code: Column) -> Column:
+    """The base-32 letters of a 30-bit code, most significant first."""
+    return F.concat(
+        *[
+            F.substr(
+                F.lit(GEOHASH_ALPHABET),
+                F.shiftright(code, 5 * (CELL_CHARS - 1 - i)).bitwiseAND(F.lit(31)) + 1,
+                F.lit(1),
+            )
+            for i in range(CELL_CHARS)
+        ]
+    )
+
+
+def with_geohash6(df: DataFrame, lon: str, lat: str, out: str) -> DataFrame:
+    """Add ``out``: six-character geohash of (``lon``, ``lat``); null when either is null."""
+    x, y, code = f"_{out}_x", f"_{out}_y", f"_{out}_code"
+    df = df.withColumns({x: axis_index(F.col(lon), 360.0), y: axis_index(F.col(lat), 180.0)})
+    df = df.withColumn(code, interleave(F.col(x), F.col(y)))
+    return df.withColumn(out, cell_letters(F.col(code))).drop(x, y, code)

@@ -5,11 +5,15 @@ A point field is ``POINT (lon lat)`` with single spaces and upper-case
 decimal point.  The canonical text writes each double as the shortest text that
 reads back to the same double, with a ``.`` or an exponent, using exponent form
 below 1e-4 and from 1e16 (the same text Python's ``repr`` of a float gives).
+
+The text rebuild refers to the same intermediate values many times, so it is
+done in staged projections (``with_*`` helpers on DataFrames): each
+intermediate is a column computed once, and later steps refer to it by name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
@@ -24,13 +28,10 @@ def point_parts(text: Column) -> tuple[Column, Column]:
     return lon, lat
 
 
-def _scientific_parts(java: Column) -> tuple[Column, Column, Column]:
-    """Sign, significant digits and decimal exponent of a ``d.dddE±n`` text."""
-    sign = F.when(java.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    mantissa = F.regexp_extract(java, r"^-?([0-9.]+)E", 1)
-    exponent = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).try_cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"(?<=.)0+$", "")
-    return sign, digits, exponent
+def with_point_parts(df: DataFrame, text: str, lon: str, lat: str) -> DataFrame:
+    """Add ``lon`` and ``lat`` parsed from the point text column ``text``."""
+    lon_col, lat_col = point_parts(F.col(text))
+    return df.withColumns({lon: lon_col, lat: lat_col})
 
 
 def _fixed_notation(digits: Column, exponent: Column) -> Column:
@@ -45,73 +46,102 @@ def _fixed_notation(digits: Column, exponent: Column) -> Column:
     )
 
 
-def double_text(value: Column) -> Column:
-    """Shortest round-trip text of a double in the canonical notation.
-
-    Spark's cast gives the shortest digits but switches to ``d.dddE±n`` below
-    1e-3 and from 1e7.  Those cases are rebuilt from the digits and exponent:
-    plain decimals for exponents -4..15, otherwise ``d.ddde±NN``.
-    """
-    java = value.cast("string")
-    sign, digits, exponent = _scientific_parts(java)
-    sci_mantissa = F.when(
+def _scientific(digits: Column, exponent: Column) -> Column:
+    mantissa = F.when(
         F.length(digits) > 1,
         F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."), F.substr(digits, F.lit(2))),
     ).otherwise(digits)
-    sci = F.concat(
-        sci_mantissa,
+    return F.concat(
+        mantissa,
         F.lit("e"),
         F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad(F.abs(exponent).cast("string"), 2, "0"),
     )
+
+
+def _with_digit_parts(df: DataFrame, value: str, tag: str) -> tuple[DataFrame, Column, Column, Column, Column]:
+    """Stage Spark's text of a double and, for ``d.dddE±n`` texts, its sign, digits and exponent."""
+    java, sign, digits, exponent = (f"_{tag}_{n}" for n in ("java", "sign", "digits", "exp"))
+    df = df.withColumn(java, F.col(value).cast("string"))
+    j = F.col(java)
+    sci = j.contains("E")
+    df = df.withColumns(
+        {
+            sign: F.when(j.startswith("-"), F.lit("-")).otherwise(F.lit("")),
+            digits: F.when(
+                sci,
+                F.regexp_replace(
+                    F.regexp_replace(F.regexp_extract(j, r"^-?([0-9.]+)E", 1), r"\.", ""), r"(?<=.)0+$", ""
+                ),
+            ),
+            exponent: F.when(sci, F.regexp_extract(j, r"E(-?[0-9]+)$", 1).try_cast("int")),
+        }
+    )
+    return df, j, F.col(sign), F.col(digits), F.col(exponent)
+
+
+def with_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``: the shortest round-trip text of the double column ``value``.
+
+    Spark's cast gives the shortest digits but switches to ``d.dddE±n`` below
+    1e-3 and from 1e7.  Those cases are rebuilt from the digits and exponent:
+    plain decimals for exponents -4..15, otherwise ``d.ddde±NN``.
+    """
+    tag = f"{out}_t"
+    df, java, sign, digits, exponent = _with_digit_parts(df, value, tag)
     rebuilt = F.concat(
         sign,
-        F.when((exponent >= -4) & (exponent < 16), _fixed_notation(digits, exponent)).otherwise(sci),
+        F.when((exponent >= -4) & (exponent < 16), _fixed_notation(digits, exponent)).otherwise(
+            _scientific(digits, exponent)
+        ),
     )
     special = (
         F.when(java == "Infinity", F.lit("inf"))
         .when(java == "-Infinity", F.lit("-inf"))
         .when(java == "NaN", F.lit("nan"))
     )
-    return F.coalesce(special, F.when(java.contains("E"), rebuilt).otherwise(java))
+    text = F.coalesce(special, F.when(java.contains("E"), rebuilt).otherwise(java))
+    return df.withColumn(out, text).drop(*[f"_{tag}_{n}" for n in ("java", "sign", "digits", "exp")])
 
 
-def point_text(lon: Column, lat: Column) -> Column:
-    """Canonical ``POINT (lon lat)`` text; null when either part is null."""
-    return F.concat(F.lit("POINT ("), double_text(lon), F.lit(" "), double_text(lat), F.lit(")"))
+def with_point_text(df: DataFrame, lon: str, lat: str, out: str) -> DataFrame:
+    """Add ``out``: canonical ``POINT (lon lat)`` text; null when either part is null."""
+    a, b = f"_{out}_lon_text", f"_{out}_lat_text"
+    df = with_double_text(with_double_text(df, lon, a), lat, b)
+    return df.withColumn(out, F.concat(F.lit("POINT ("), F.col(a), F.lit(" "), F.col(b), F.lit(")"))).drop(a, b)
 
 
-def plain_decimal_text(value: Column) -> Column:
-    """Text of a double as a plain decimal, never in exponent form.
+def with_plain_decimal_text(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``: the double column ``value`` as a plain decimal, never in exponent form.
 
     Used when writing points back to CSV, whose point format has no exponent.
     The digits are the shortest round-trip digits.
     """
-    java = value.cast("string")
-    sign, digits, exponent = _scientific_parts(java)
-    return F.when(
-        java.contains("E"), F.concat(sign, _fixed_notation(digits, exponent))
-    ).otherwise(java)
+    tag = f"{out}_t"
+    df, java, sign, digits, exponent = _with_digit_parts(df, value, tag)
+    text = F.when(java.contains("E"), F.concat(sign, _fixed_notation(digits, exponent))).otherwise(java)
+    return df.withColumn(out, text).drop(*[f"_{tag}_{n}" for n in ("java", "sign", "digits", "exp")])
 
 
-def export_point_text(text: Column) -> Column:
-    """Rewrite exponent-form numbers in a ``POINT (a b)`` text as plain decimals.
+def with_export_point_text(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the point text ``text`` with exponent-form numbers written as plain decimals.
 
-    Texts without an exponent are returned unchanged, keeping their spelling.
+    Texts without an exponent are kept exactly, spelling included.
     """
     shape = r"^POINT \((\S+) (\S+)\)$"
-    a = F.regexp_extract(text, shape, 1)
-    b = F.regexp_extract(text, shape, 2)
-
-    def fix(part: Column) -> Column:
-        return F.when(
-            F.lower(part).contains("e"), plain_decimal_text(part.try_cast("double"))
-        ).otherwise(part)
-
-    return F.when(
-        F.lower(text).rlike(r"[0-9]e[-+]?[0-9]") & text.rlike(shape),
-        F.concat(F.lit("POINT ("), fix(a), F.lit(" "), fix(b), F.lit(")")),
-    ).otherwise(text)
+    a, b = f"_{out}_a", f"_{out}_b"
+    has_exponent = F.lower(F.col(text)).rlike(r"[0-9]e[-+]?[0-9]") & F.col(text).rlike(shape)
+    df = df.withColumns(
+        {
+            a: F.when(has_exponent, F.regexp_extract(F.col(text), shape, 1).try_cast("double")),
+            b: F.when(has_exponent, F.regexp_extract(F.col(text), shape, 2).try_cast("double")),
+        }
+    )
+    df = with_plain_decimal_text(with_plain_decimal_text(df, a, f"{a}_text"), b, f"{b}_text")
+    rebuilt = F.concat(F.lit("POINT ("), F.col(f"{a}_text"), F.lit(" "), F.col(f"{b}_text"), F.lit(")"))
+    return df.withColumn(out, F.when(F.col(a).isNotNull(), rebuilt).otherwise(F.col(text))).drop(
+        a, b, f"{a}_text", f"{b}_text"
+    )
 
 
 def in_range(lon: Column, lat: Column) -> Column:

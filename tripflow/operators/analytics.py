@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.operators.records import keep_rows
+
 GROUP_KEYS = ["region", "origin_geohash", "destination_geohash", "time_bucket", "week_start"]
 DAILY_GROUP_KEYS = GROUP_KEYS + ["day_date"]
 
@@ -79,7 +81,7 @@ def filter_bbox(trips: DataFrame, min_lon: float, min_lat: float, max_lon: float
         )
 
     flagged = trips.withColumns({"origin_inside": inside("origin"), "destination_inside": inside("destination")})
-    return flagged.where(F.col("origin_inside") | F.col("destination_inside"))
+    return keep_rows(flagged, F.col("origin_inside") | F.col("destination_inside"))
 
 
 def trip_groups_daily(trips: DataFrame) -> DataFrame:

@@ -44,10 +44,12 @@ def owners(hashed: DataFrame) -> DataFrame:
     """One row per fingerprint among valid records: its first record in landed order.
 
     Output: ``row_hash``, the order key and the carried columns of the owner.
+    Invalid records share the null fingerprint and carry no candidate, so
+    their group is dropped after the aggregate instead of filtering before it.
     """
-    valid = hashed.where("valid")
-    first = F.min(F.struct(*ORDER_KEY, *CARRIED)).alias("owner")
-    return valid.groupBy("row_hash").agg(first).select("row_hash", "owner.*")
+    first = F.min(F.when(F.col("valid"), F.struct(*ORDER_KEY, *CARRIED))).alias("owner")
+    grouped = hashed.groupBy("row_hash").agg(first)
+    return grouped.where(F.col("owner").isNotNull()).select("row_hash", "owner.*")
 
 
 def dedupe_batch(hashed: DataFrame) -> DataFrame:

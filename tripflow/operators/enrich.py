@@ -11,28 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.fingerprint import trip_fingerprint
-from tripflow.functions.geohash import geohash6
-from tripflow.functions.points import point_parts
+from tripflow.functions.geohash import with_geohash6
+from tripflow.functions.points import with_point_parts
 from tripflow.functions.times import day_date, time_bucket, week_start
 
 
 def with_coordinates(trips: DataFrame) -> DataFrame:
     """Add the four coordinates read from ``origin_wkt`` and ``destination_wkt``."""
-    o_lon, o_lat = point_parts(F.col("origin_wkt"))
-    d_lon, d_lat = point_parts(F.col("destination_wkt"))
-    return trips.withColumns(
-        {"origin_lon": o_lon, "origin_lat": o_lat, "destination_lon": d_lon, "destination_lat": d_lat}
-    )
+    trips = with_point_parts(trips, "origin_wkt", "origin_lon", "origin_lat")
+    return with_point_parts(trips, "destination_wkt", "destination_lon", "destination_lat")
 
 
 def with_cells(trips: DataFrame) -> DataFrame:
     """Add origin and destination geohash cells (needs the four coordinates)."""
-    return trips.withColumns(
-        {
-            "origin_geohash": geohash6(F.col("origin_lon"), F.col("origin_lat")),
-            "destination_geohash": geohash6(F.col("destination_lon"), F.col("destination_lat")),
-        }
-    )
+    trips = with_geohash6(trips, "origin_lon", "origin_lat", "origin_geohash")
+    return with_geohash6(trips, "destination_lon", "destination_lat", "destination_geohash")
 
 
 def with_calendar(trips: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tripflow.functions.fingerprint import trip_fingerprint
-from tripflow.functions.points import point_parts, point_text
+from tripflow.functions.points import with_point_parts, with_point_text
+from tripflow.operators.records import keep_rows
 from tripflow.schemas import TRIP_FIELDS
 
 
@@ -33,7 +34,7 @@ def region_name_variants(hashed: DataFrame) -> DataFrame:
     spelling, not once per record.
     """
     spellings = (
-        hashed.where("valid")
+        keep_rows(hashed, F.col("valid"))
         .groupBy(F.col("clean_region").alias("spelling"))
         .agg(F.count(F.lit(1)).alias("records"))
         .withColumn("region_key", region_key(F.col("spelling")))
@@ -42,18 +43,19 @@ def region_name_variants(hashed: DataFrame) -> DataFrame:
     return spellings.join(shared.select("region_key"), "region_key").select("spelling", "region_key", "records")
 
 
-def normal_fingerprint(trips: DataFrame) -> Column:
-    """Fingerprint of a stored trip with its point texts rewritten in canonical form."""
-    o_lon, o_lat = point_parts(F.col("origin_wkt"))
-    d_lon, d_lat = point_parts(F.col("destination_wkt"))
-    return trip_fingerprint(
-        F.col("region"), point_text(o_lon, o_lat), point_text(d_lon, d_lat), F.col("trip_ts"), F.col("datasource")
-    )
+def with_normal_fingerprint(trips: DataFrame) -> DataFrame:
+    """Add ``normal_hash``: the fingerprint with the stored point texts in canonical form."""
+    df = with_point_parts(trips, "origin_wkt", "_o_lon", "_o_lat")
+    df = with_point_parts(df, "destination_wkt", "_d_lon", "_d_lat")
+    df = with_point_text(with_point_text(df, "_o_lon", "_o_lat", "_o_wkt"), "_d_lon", "_d_lat", "_d_wkt")
+    h = trip_fingerprint(F.col("region"), F.col("_o_wkt"), F.col("_d_wkt"), F.col("trip_ts"), F.col("datasource"))
+    return df.withColumn("normal_hash", h).drop("_o_lon", "_o_lat", "_d_lon", "_d_lat", "_o_wkt", "_d_wkt")
 
 
 def stored_text_duplicates(stored_trips: DataFrame) -> DataFrame:
     """Stored rows whose canonical fingerprint is shared with another stored row."""
-    hashed = stored_trips.select("trip_id", normal_fingerprint(stored_trips).alias("normal_hash"))
+    hashed = keep_rows(with_normal_fingerprint(stored_trips), F.col("normal_hash").isNotNull())
+    hashed = hashed.select("trip_id", "normal_hash")
     copies = hashed.groupBy("normal_hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     return hashed.join(copies, "normal_hash").select("trip_id", "normal_hash", "copies")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.fingerprint import trip_fingerprint
-from tripflow.functions.points import in_range, point_parts, point_text
+from tripflow.functions.points import in_range, with_point_parts, with_point_text
 from tripflow.functions.text import is_blank, strip_ws
 from tripflow.functions.times import parse_trip_time
 from tripflow.schemas import TRIP_FIELDS
@@ -30,6 +30,21 @@ REJECT_REASONS = [
 ]
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns derived by earlier projections without re-deriving them.
+
+    Spark pushes a filter below the projections that compute its columns by
+    inlining their expressions, and filter conditions get no common
+    subexpression elimination; for the parse checks that evaluates every
+    regular expression many times per row.  A task-id column, which the
+    optimizer may not move a filter across, keeps the filter where it is, so
+    each check runs once.  Use it only for derived columns: filters on stored
+    columns should reach the scan.
+    """
+    pinned = df.withColumn("_task", F.spark_partition_id())
+    return pinned.where(condition & (F.col("_task") >= 0)).drop("_task")
+
+
 def clean_fields(records: DataFrame) -> DataFrame:
     """The five text fields with surrounding Unicode white space removed."""
     return records.select("file_id", "line_no", *[strip_ws(c).alias(c) for c in TRIP_FIELDS])
@@ -37,12 +52,17 @@ def clean_fields(records: DataFrame) -> DataFrame:
 
 def parse_points(records: DataFrame) -> DataFrame:
     """Origin and destination coordinates and canonical point texts."""
-    cols = []
-    for end, field in (("origin", "origin_coord"), ("destination", "destination_coord")):
-        lon, lat = point_parts(strip_ws(F.col(field)))
-        cols += [lon.alias(f"{end}_lon"), lat.alias(f"{end}_lat")]
-        cols.append(point_text(lon, lat).alias(f"{end}_wkt"))
-    return records.select("file_id", "line_no", *cols)
+    parsed = parse_records(records)
+    return parsed.select(
+        "file_id",
+        "line_no",
+        "origin_lon",
+        "origin_lat",
+        "origin_wkt",
+        "destination_lon",
+        "destination_lat",
+        "destination_wkt",
+    )
 
 
 def parse_trip_times(records: DataFrame) -> DataFrame:
@@ -81,30 +101,26 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Add trimmed, parsed and classified columns to raw records.
 
     Input columns are kept.  Added: ``clean_region``, ``clean_datasource``,
-    the four coordinates, ``origin_wkt``, ``destination_wkt``, the raw-but-
-    trimmed point texts ``origin_sent`` and ``destination_sent``, ``trip_ts``,
-    ``reject_reason`` and ``valid``.
+    the trimmed point texts as sent (``origin_sent``, ``destination_sent``),
+    the four coordinates, the canonical ``origin_wkt`` and
+    ``destination_wkt``, ``trip_ts``, ``reject_reason`` and ``valid``.
+    Each step is its own projection, so every value is computed once.
     """
-    region = strip_ws(F.col("region"))
-    datasource = strip_ws(F.col("datasource"))
-    origin = strip_ws(F.col("origin_coord"))
-    destination = strip_ws(F.col("destination_coord"))
-    o_lon, o_lat = point_parts(origin)
-    d_lon, d_lat = point_parts(destination)
-    ts = parse_trip_time(strip_ws(F.col("datetime")))
-    parsed = records.select(
-        "*",
-        region.alias("clean_region"),
-        datasource.alias("clean_datasource"),
-        origin.alias("origin_sent"),
-        destination.alias("destination_sent"),
-        o_lon.alias("origin_lon"),
-        o_lat.alias("origin_lat"),
-        d_lon.alias("destination_lon"),
-        d_lat.alias("destination_lat"),
-        ts.alias("trip_ts"),
-    )
     c = F.col
+    trimmed = records.withColumns(
+        {
+            "clean_region": strip_ws(c("region")),
+            "clean_datasource": strip_ws(c("datasource")),
+            "origin_sent": strip_ws(c("origin_coord")),
+            "destination_sent": strip_ws(c("destination_coord")),
+            "_clean_datetime": strip_ws(c("datetime")),
+        }
+    )
+    parsed = with_point_parts(trimmed, "origin_sent", "origin_lon", "origin_lat")
+    parsed = with_point_parts(parsed, "destination_sent", "destination_lon", "destination_lat")
+    parsed = parsed.withColumn("trip_ts", parse_trip_time(c("_clean_datetime"))).drop("_clean_datetime")
+    parsed = with_point_text(parsed, "origin_lon", "origin_lat", "origin_wkt")
+    parsed = with_point_text(parsed, "destination_lon", "destination_lat", "destination_wkt")
     reason = reject_reason(
         c("clean_region"),
         c("clean_datasource"),
@@ -114,12 +130,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         c("destination_lat"),
         c("trip_ts"),
     )
-    return (
-        parsed.withColumn("origin_wkt", point_text(c("origin_lon"), c("origin_lat")))
-        .withColumn("destination_wkt", point_text(c("destination_lon"), c("destination_lat")))
-        .withColumn("reject_reason", reason)
-        .withColumn("valid", reason.isNull())
-    )
+    return parsed.withColumn("reject_reason", reason).withColumn("valid", c("reject_reason").isNull())
 
 
 def validate_rows(records: DataFrame) -> DataFrame:
@@ -142,4 +153,4 @@ def row_fingerprint(records: DataFrame, as_sent: bool = False) -> DataFrame:
     """Fingerprints of the valid records."""
     name = "row_hash_as_sent" if as_sent else "row_hash"
     hashed = with_fingerprint(parse_records(records), as_sent=as_sent)
-    return hashed.where("valid").select("file_id", "line_no", F.col("row_hash").alias(name))
+    return keep_rows(hashed, F.col("valid")).select("file_id", "line_no", F.col("row_hash").alias(name))

@@ -24,9 +24,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.geohash import geohash6
 from tripflow.functions.times import day_date, time_bucket, week_start
 from tripflow.operators.dedupe import loadable_records, owners
+from tripflow.operators.enrich import with_cells
+from tripflow.operators.records import keep_rows
 from tripflow.operators.running import running_totals
 from tripflow.plans.store import append_events, append_trips, read_events, read_trips
 from tripflow.schemas import QUARANTINE, TRIP_FIELDS, TRIPS
@@ -84,15 +85,13 @@ def trip_rows(fresh: DataFrame, load_time: dt.datetime) -> DataFrame:
         "origin_lat",
         "destination_lon",
         "destination_lat",
-        geohash6(c("origin_lon"), c("origin_lat")).alias("origin_geohash"),
-        geohash6(c("destination_lon"), c("destination_lat")).alias("destination_geohash"),
         time_bucket(c("trip_ts")).alias("time_bucket"),
         day_date(c("trip_ts")).alias("day_date"),
         F.lit(load_time).cast("timestamp_ntz").alias("created_at"),
         "file_id",
         "line_no",
     )
-    return rows.withColumn("week_start", week_start(c("day_date")))
+    return with_cells(rows).withColumn("week_start", week_start(c("day_date")))
 
 
 def unseen_owners(hashed: DataFrame, trips: DataFrame | None) -> DataFrame:
@@ -111,9 +110,31 @@ def unseen_owners(hashed: DataFrame, trips: DataFrame | None) -> DataFrame:
     return first.join(known, ["week_start", "row_hash"], "left_anti")
 
 
+# Columns of a classified record that the later steps of a load read.
+STAGED_RECORD_COLUMNS = [
+    "file_id",
+    "line_no",
+    "job_id",
+    "landed_at",
+    *TRIP_FIELDS,
+    "clean_region",
+    "clean_datasource",
+    "origin_wkt",
+    "destination_wkt",
+    "origin_lon",
+    "origin_lat",
+    "destination_lon",
+    "destination_lat",
+    "trip_ts",
+    "reject_reason",
+    "valid",
+    "row_hash",
+]
+
+
 def quarantine(hashed: DataFrame) -> DataFrame:
     """Rejected records of loadable files with their reason and raw fields."""
-    return hashed.where(~F.col("valid")).select(
+    return keep_rows(hashed, ~F.col("valid")).select(
         "job_id", "file_id", "line_no", "reject_reason", *TRIP_FIELDS
     )
 
@@ -244,12 +265,19 @@ def run_load(
     jobs = registered.select("job_id", "file_id", "source_name", "original_filename", "execution_mode")
     append_events(queued_events(jobs, load_time), paths.events)
 
-    hashed = loadable_records(landed_files, landed_trips)
+    # The classified batch is written once; every later step reads it, so each
+    # record is parsed once and a lost executor costs a re-read, not a re-parse.
+    records_path = f"{paths.staged}/records"
+    loadable_records(landed_files, landed_trips).select(*STAGED_RECORD_COLUMNS).write.mode(scratch_mode).parquet(
+        records_path
+    )
+    hashed = spark.read.parquet(records_path)
     quarantine(hashed).write.mode("overwrite" if overwrite_batch else "append").parquet(paths.rejected)
 
     trips = read_trips(spark, paths.trips) if trips_exist else None
-    trip_rows(unseen_owners(hashed, trips), load_time).write.mode(scratch_mode).parquet(paths.staged)
-    staged = spark.read.parquet(paths.staged)
+    new_path = f"{paths.staged}/new_trips"
+    trip_rows(unseen_owners(hashed, trips), load_time).write.mode(scratch_mode).parquet(new_path)
+    staged = spark.read.parquet(new_path)
     append_trips(staged, paths.trips)
 
     appended = staged.select(*TRIPS.fieldNames())

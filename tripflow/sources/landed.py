@@ -26,18 +26,37 @@ DEFAULT_EXECUTION_MODE = "local"
 _COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def file_manifest(landed_files: DataFrame) -> DataFrame:
-    """Admitted files (name ends in ``.csv``, any case) with base name, stem and source name."""
+def file_status(landed_files: DataFrame) -> DataFrame:
+    """Every file-level check in one projection (no joins): admission by name,
+    base name, stem, effective source name, normalised mode and header verdict."""
     name = F.col("original_filename")
     stem = F.regexp_replace(name, r"\.[^.]*\z", "")
-    source = F.when(is_blank(F.col("source_name")), stem).otherwise(F.col("source_name"))
-    return landed_files.where(F.lower(name).endswith(".csv")).select(
+    mode = normalized_mode(F.col("execution_mode"))
+    header_ok = header_passes(F.col("header_line"))
+    staged = landed_files.select(
         "file_id",
         "job_id",
+        "path",
+        "landed_at",
         name.alias("file_name"),
         stem.alias("stem"),
-        source.alias("source_name"),
-        "landed_at",
+        F.when(is_blank(F.col("source_name")), stem).otherwise(F.col("source_name")).alias("source_name"),
+        F.coalesce(F.lower(name).endswith(".csv"), F.lit(False)).alias("admitted"),
+        mode.alias("execution_mode"),
+        header_ok.alias("header_ok"),
+    )
+    return staged.withColumns(
+        {
+            "registered": F.col("admitted") & F.col("execution_mode").isin(EXECUTION_MODES),
+            "error_message": F.when(F.col("header_ok"), F.lit(None).cast("string")).otherwise(F.lit(HEADER_ERROR)),
+        }
+    )
+
+
+def file_manifest(landed_files: DataFrame) -> DataFrame:
+    """Admitted files (name ends in ``.csv``, any case) with base name, stem and source name."""
+    return file_status(landed_files).where("admitted").select(
+        "file_id", "job_id", "file_name", "stem", "source_name", "landed_at"
     )
 
 
@@ -54,17 +73,17 @@ def header_names(header_line: Column) -> Column:
     )
 
 
+def header_passes(header_line: Column) -> Column:
+    """True when a header line names exactly the five required columns (any order)."""
+    required = F.array(*[F.lit(n) for n in REQUIRED_HEADER])
+    names = header_names(header_line)
+    ok = header_line.isNotNull() & (F.array_sort(F.array_distinct(names)) == required)
+    return F.coalesce(ok, F.lit(False))
+
+
 def csv_header_audit(landed_files: DataFrame) -> DataFrame:
     """Per file: whether its header holds exactly the five required names, and the error if not."""
-    required = F.array(*[F.lit(n) for n in REQUIRED_HEADER])
-    names = header_names(F.col("header_line"))
-    ok = F.col("header_line").isNotNull() & (F.array_sort(F.array_distinct(names)) == required)
-    ok = F.coalesce(ok, F.lit(False))
-    return landed_files.select(
-        "file_id",
-        ok.alias("header_ok"),
-        F.when(ok, F.lit(None).cast("string")).otherwise(F.lit(HEADER_ERROR)).alias("error_message"),
-    )
+    return file_status(landed_files).select("file_id", "header_ok", "error_message")
 
 
 def normalized_mode(mode: Column) -> Column:
@@ -74,10 +93,8 @@ def normalized_mode(mode: Column) -> Column:
 
 def job_register(landed_files: DataFrame) -> DataFrame:
     """One queued job per admitted file whose requested mode is accepted, counters at zero."""
-    modes = landed_files.select("file_id", normalized_mode(F.col("execution_mode")).alias("execution_mode"))
-    admitted = file_manifest(landed_files).join(modes, "file_id")
     zero = F.lit(0).cast("bigint")
-    return admitted.where(F.col("execution_mode").isin(EXECUTION_MODES)).select(
+    return file_status(landed_files).where("registered").select(
         "job_id",
         "file_id",
         "source_name",
@@ -92,20 +109,27 @@ def job_register(landed_files: DataFrame) -> DataFrame:
 
 def registered_files(landed_files: DataFrame) -> DataFrame:
     """Registered jobs with their file's landing time and header verdict."""
-    jobs = job_register(landed_files).drop("status", "rows_total", "rows_processed", "rows_failed")
-    audit = csv_header_audit(landed_files)
-    times = landed_files.select("file_id", "landed_at")
-    return jobs.join(audit, "file_id").join(times, "file_id")
+    return file_status(landed_files).where("registered").select(
+        "job_id",
+        "file_id",
+        "path",
+        "source_name",
+        F.col("file_name").alias("original_filename"),
+        "execution_mode",
+        "header_ok",
+        "error_message",
+        "landed_at",
+    )
 
 
 def loadable_files(landed_files: DataFrame) -> DataFrame:
     """Files with a registered job and a passing header: the files a load reads."""
-    return registered_files(landed_files).where("header_ok").select(
+    return file_status(landed_files).where(F.col("registered") & F.col("header_ok")).select(
         "file_id", "job_id", "landed_at", "execution_mode"
     )
 
 
 def csv_scan(landed_files: DataFrame, landed_trips: DataFrame) -> DataFrame:
     """Records of files whose header passes the audit, fields exactly as stored."""
-    passing = csv_header_audit(landed_files).where("header_ok").select("file_id")
+    passing = file_status(landed_files).where("header_ok").select("file_id")
     return landed_trips.join(passing, "file_id", "left_semi").select("file_id", "line_no", *TRIP_FIELDS)

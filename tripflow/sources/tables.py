@@ -30,6 +30,22 @@ def stream_table(spark: SparkSession, folder: str, name: str):
     )
 
 
+# Tables whose rows carry per-record text work (parsing, hashing, cells).
+_RECORD_TABLES = {"landed_trips", "stored_trips"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer partitions than slots.
+
+    A large table already scans as many partitions, and this is a no-op;
+    a single small file would otherwise put all per-record work in one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Tables:
     """Lazy access to the tables in one folder: ``Tables(spark, folder).stored_trips``."""
 
@@ -40,4 +56,5 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        table = read_table(self.spark, self.folder, name)
+        return spread(table) if name in _RECORD_TABLES else table
