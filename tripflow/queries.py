@@ -21,7 +21,8 @@ from tripflow.operators import enrich as E
 from tripflow.operators import ledger as L
 from tripflow.operators import quality as Q
 from tripflow.operators import records as R
-from tripflow.operators.dedupe import dedupe_batch, loadable_records, new_trips_only, owners, stored_hashes
+from tripflow.operators import dedupe as D
+from tripflow.operators.dedupe import loadable_records, owners, stored_hashes
 from tripflow.plans import maintenance as M
 from tripflow.plans.load import LoadPaths, derived_job_id, quarantine, queued_events, run_load
 from tripflow.plans.store import import_stored_trips, read_jobs, read_trips, write_version
@@ -228,14 +229,14 @@ def repeated_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return Q.repeated_uploads(t.landed_files, t.landed_trips)
 
 
-def dedupe_batch_owners(spark: SparkSession, folder: str) -> DataFrame:
-    return dedupe_batch(_loadable(spark, folder))
+def dedupe_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return D.dedupe_batch(_loadable(spark, folder))
 
 
-def new_trips(spark: SparkSession, folder: str) -> DataFrame:
+def new_trips_only(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    first = dedupe_batch(loadable_records(t.landed_files, t.landed_trips))
-    return new_trips_only(first, stored_hashes(t.stored_trips))
+    first = D.dedupe_batch(loadable_records(t.landed_files, t.landed_trips))
+    return D.new_trips_only(first, stored_hashes(t.stored_trips))
 
 
 def raw_weekly_average(spark: SparkSession, folder: str, region: str = REGION) -> DataFrame:
