@@ -25,7 +25,7 @@ from tripflow.operators import dedupe as D
 from tripflow.operators.dedupe import loadable_records, owners, stored_hashes
 from tripflow.plans import maintenance as M
 from tripflow.plans.load import LoadPaths, derived_job_id, quarantine, queued_events, run_load
-from tripflow.plans.store import import_stored_trips, read_jobs, read_trips, write_version
+from tripflow.plans.store import import_stored_trips, read_trips, write_version
 from tripflow.session import new_run_dir
 from tripflow.sources import landed as S
 from tripflow.sources.csv_files import export_rows, read_trip_csv, write_trip_csv
@@ -324,7 +324,7 @@ def job_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     counters = result.counters.join(t.landed_files.select("file_id", "path"), "file_id")
     ledger = M.upsert_ledger(t.ingestion_jobs, counters, result.load_time)
     path = write_version(ledger, f"{run}/ingestion_jobs", 1)
-    return read_jobs(spark, path).select(
+    return spark.read.parquet(path).select(
         *[F.col(c).cast("bigint").alias(c) if c.startswith("rows_") else F.col(c) for c in M.LEDGER_COLUMNS]
     )
 
