@@ -425,7 +425,11 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def jobs_backfill_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Job rows of both schema versions read as one table, old rows given mode 'local'."""
-    jobs = spark.read.option("mergeSchema", "true").parquet(table_path(folder, "ingestion_jobs"))
+    jobs = (
+        spark.read.option("mergeSchema", "true")
+        .option("recursiveFileLookup", "true")
+        .parquet(table_path(folder, "ingestion_jobs"))
+    )
     return L.jobs_backfill_mode(jobs)
 
 
