@@ -116,13 +116,8 @@ def top_trip_groups(trips: DataFrame, limit: int = DEFAULT_GROUP_LIMIT, **filter
 
 
 def weekly_trip_counts(trips: DataFrame, **filters) -> DataFrame:
-    """Trips per week after the filters, oldest week first; empty weeks are absent."""
-    return (
-        filter_trips(trips, **filters)
-        .groupBy("week_start")
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-        .orderBy("week_start")
-    )
+    """Trips per week after the filters; empty weeks are absent.  Sort by week to present it."""
+    return filter_trips(trips, **filters).groupBy("week_start").agg(F.count(F.lit(1)).alias("trip_count"))
 
 
 def weekly_average_row(weekly: DataFrame, filter_type: str, filter_value: str) -> DataFrame:

@@ -87,7 +87,7 @@ def top_trip_groups(spark: SparkSession, folder: str, limit: int = A.DEFAULT_GRO
 
 
 def weekly_trip_counts(spark: SparkSession, folder: str, region: str = REGION) -> DataFrame:
-    return A.weekly_trip_counts(_trips(spark, folder), region=region)
+    return A.weekly_trip_counts(_trips(spark, folder), region=region).orderBy("week_start")
 
 
 def weekly_average_region(spark: SparkSession, folder: str, region: str = REGION) -> DataFrame:

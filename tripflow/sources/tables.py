@@ -30,18 +30,20 @@ def stream_table(spark: SparkSession, folder: str, name: str):
     )
 
 
-# Tables whose rows carry per-record text work (parsing, hashing, cells).
+# Tables whose records carry per-record text work (parsing, hashing, cells).
 _RECORD_TABLES = {"landed_trips", "stored_trips"}
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer partitions than slots.
+    """Spread a scan over all task slots when it comes from fewer files than slots.
 
-    A large table already scans as many partitions, and this is a no-op;
-    a single small file would otherwise put all per-record work in one task.
+    A large table has many files and already scans as many tasks, so this is a
+    no-op there; a table held in one small file would otherwise put all
+    per-record work in one task.  The file list is metadata the driver already
+    has; nothing is planned or run to decide.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if len(df.inputFiles()) < slots:
         return df.repartition(slots)
     return df
 
