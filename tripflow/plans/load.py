@@ -5,7 +5,7 @@ Steps, all as Spark jobs over the landed tables:
 1. register one queued job per admitted file and publish its ``queued`` event;
 2. audit each file's header; a failing header fails only its own job;
 3. parse and classify the records of loadable files; quarantine the rejects;
-4. keep one owner record per fingerprint in landed order, drop fingerprints
+4. keep one owner record per fingerprint in landed order (written once), drop fingerprints
    already stored (reading only the stored fingerprints of the weeks the load
    touches), and append the rest to the trips table by ``week_start``;
 5. count per job what was read, rejected and newly stored, publish
@@ -94,15 +94,21 @@ def trip_rows(fresh: DataFrame, load_time: dt.datetime) -> DataFrame:
     return with_cells(rows).withColumn("week_start", week_start(c("day_date")))
 
 
-def unseen_owners(hashed: DataFrame, trips: DataFrame | None) -> DataFrame:
+def first_owners(hashed: DataFrame) -> DataFrame:
+    """Owner records of the batch with the week their trip falls in."""
+    return owners(hashed).withColumn("week_start", week_start(day_date(F.col("trip_ts"))))
+
+
+def unseen_owners(first: DataFrame, trips: DataFrame | None) -> DataFrame:
     """Owner records whose fingerprint the trips table does not hold.
 
     Only the stored fingerprints of the weeks the batch touches are read: the
     set of weeks is bounded by the calendar (a few thousand at most), so it is
-    broadcast, which lets the scan of a week-partitioned table skip the rest.
-    A fingerprint covers the trip time, so equal fingerprints share a week.
+    broadcast, which lets the scan of a week-partitioned table skip the rest
+    (dynamic partition pruning).  A fingerprint covers the trip time, so equal
+    fingerprints share a week.  ``first`` should be materialised: it is read
+    for the weeks and for the anti-join.
     """
-    first = owners(hashed).withColumn("week_start", week_start(day_date(F.col("trip_ts"))))
     if trips is None:
         return first
     weeks = F.broadcast(first.select("week_start").distinct())
@@ -274,9 +280,13 @@ def run_load(
     hashed = spark.read.parquet(records_path)
     quarantine(hashed).write.mode("overwrite" if overwrite_batch else "append").parquet(paths.rejected)
 
+    owners_path = f"{paths.staged}/owners"
+    first_owners(hashed).write.mode(scratch_mode).parquet(owners_path)
+    first = spark.read.parquet(owners_path)
+
     trips = read_trips(spark, paths.trips) if trips_exist else None
     new_path = f"{paths.staged}/new_trips"
-    trip_rows(unseen_owners(hashed, trips), load_time).write.mode(scratch_mode).parquet(new_path)
+    trip_rows(unseen_owners(first, trips), load_time).write.mode(scratch_mode).parquet(new_path)
     staged = spark.read.parquet(new_path)
     append_trips(staged, paths.trips)
 
