@@ -23,15 +23,29 @@ POINT_PATTERN = rf"^POINT \({_NUMBER} {_NUMBER}\)\z"
 def point_parts(text: Column) -> tuple[Column, Column]:
     """(lon, lat) as doubles from an already trimmed point text, else nulls."""
     ok = text.rlike(POINT_PATTERN)
-    lon = F.when(ok, F.regexp_extract(text, POINT_PATTERN, 1).try_cast("double"))
-    lat = F.when(ok, F.regexp_extract(text, POINT_PATTERN, 2).try_cast("double"))
+    numbers = F.split(F.substr(text, F.lit(8), F.length(text) - 8), " ")
+    lon = F.when(ok, F.get(numbers, 0).try_cast("double"))
+    lat = F.when(ok, F.get(numbers, 1).try_cast("double"))
     return lon, lat
 
 
 def with_point_parts(df: DataFrame, text: str, lon: str, lat: str) -> DataFrame:
-    """Add ``lon`` and ``lat`` parsed from the point text column ``text``."""
-    lon_col, lat_col = point_parts(F.col(text))
-    return df.withColumns({lon: lon_col, lat: lat_col})
+    """Add ``lon`` and ``lat`` parsed from the point text column ``text``.
+
+    One pattern match validates the whole text; the two numbers are then cut
+    out by position, without more pattern matching.
+    """
+    ok, numbers = f"_{lon}_ok", f"_{lon}_numbers"
+    t = F.col(text)
+    df = df.withColumns(
+        {ok: t.rlike(POINT_PATTERN), numbers: F.split(F.substr(t, F.lit(8), F.length(t) - 8), " ")}
+    )
+    return df.withColumns(
+        {
+            lon: F.when(F.col(ok), F.get(F.col(numbers), 0).try_cast("double")),
+            lat: F.when(F.col(ok), F.get(F.col(numbers), 1).try_cast("double")),
+        }
+    ).drop(ok, numbers)
 
 
 def _fixed_notation(digits: Column, exponent: Column) -> Column:

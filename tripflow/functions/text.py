@@ -18,17 +18,23 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
+# The same characters as one string, for character-set trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; keep inner text as is.
 
-    Spark's ``trim`` only removes the space character, which would leave tabs
-    and no-break spaces around a field.  Null stays null.
+    Spark's one-argument ``trim`` only removes the space character, which would
+    leave tabs and no-break spaces around a field; ``btrim`` with the full set
+    removes any of them without a regular expression.  Null stays null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(col: Column) -> Column:

@@ -25,8 +25,8 @@ def parse_trip_time(text: Column) -> Column:
     Impossible calendar dates, hour 24, minute or second 60 and year 0 give
     null, as does any other shape (bare dates, ``T`` separators, fractions).
     """
-    part = [F.regexp_extract(text, TRIP_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = part
+    fields = F.split(text, "[- :]")
+    year, month, day, hour, minute, second = [F.get(fields, i).try_cast("int") for i in range(6)]
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     ok = text.rlike(TRIP_TIME_PATTERN) & (year >= 1) & (second <= 59)
     return F.when(ok, ts)

@@ -19,6 +19,8 @@ one load may write a trips table at a time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -259,30 +261,40 @@ def run_load(
     trips_exist: bool = True,
     load_time: dt.datetime | None = None,
     overwrite_batch: bool = False,
+    prepare_trips: Callable[[], None] | None = None,
 ) -> LoadResult:
     """Load every admitted file of ``landed_files`` into the trips table at ``paths.trips``.
 
     With ``overwrite_batch`` the quarantine and staging folders belong to this
     batch alone and are replaced when the batch runs again (stream replays).
+    ``prepare_trips``, if given, creates the trips table; it runs while the
+    batch is classified.  Independent writes are submitted as concurrent Spark
+    jobs from driver threads, so the cluster is not idle while one of them
+    plans or commits.
     """
     scratch_mode = "overwrite" if overwrite_batch else "errorifexists"
     load_time = load_time or _now()
     registered = registered_files(landed_files)
     jobs = registered.select("job_id", "file_id", "source_name", "original_filename", "execution_mode")
-    append_events(queued_events(jobs, load_time), paths.events)
-
-    # The classified batch is written once; every later step reads it, so each
-    # record is parsed once and a lost executor costs a re-read, not a re-parse.
-    records_path = f"{paths.staged}/records"
-    loadable_records(landed_files, landed_trips).select(*STAGED_RECORD_COLUMNS).write.mode(scratch_mode).parquet(
-        records_path
-    )
-    hashed = spark.read.parquet(records_path)
-    quarantine(hashed).write.mode("overwrite" if overwrite_batch else "append").parquet(paths.rejected)
-
-    owners_path = f"{paths.staged}/owners"
-    first_owners(hashed).write.mode(scratch_mode).parquet(owners_path)
-    first = spark.read.parquet(owners_path)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        pending = [pool.submit(append_events, queued_events(jobs, load_time), paths.events)]
+        if prepare_trips is not None:
+            pending.append(pool.submit(prepare_trips))
+
+        # The classified batch is written once; every later step reads it, so each
+        # record is parsed once and a lost executor costs a re-read, not a re-parse.
+        records_path = f"{paths.staged}/records"
+        classified = loadable_records(landed_files, landed_trips).select(*STAGED_RECORD_COLUMNS)
+        classified.write.mode(scratch_mode).parquet(records_path)
+        hashed = spark.read.parquet(records_path)
+        rejects = quarantine(hashed).write.mode("overwrite" if overwrite_batch else "append")
+        pending.append(pool.submit(rejects.parquet, paths.rejected))
+
+        owners_path = f"{paths.staged}/owners"
+        first_owners(hashed).write.mode(scratch_mode).parquet(owners_path)
+        first = spark.read.parquet(owners_path)
+        for job in pending:
+            job.result()
 
     trips = read_trips(spark, paths.trips) if trips_exist else None
     new_path = f"{paths.staged}/new_trips"

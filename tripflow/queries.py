@@ -257,8 +257,9 @@ def _full_load(spark: SparkSession, folder: str, purpose: str):
     t = Tables(spark, folder)
     run = new_run_dir(spark, purpose)
     paths = _load_paths(run)
-    import_stored_trips(t.stored_trips, paths.trips)
-    result = run_load(spark, t.landed_files, t.landed_trips, paths)
+    result = run_load(
+        spark, t.landed_files, t.landed_trips, paths, prepare_trips=lambda: import_stored_trips(t.stored_trips, paths.trips)
+    )
     return t, run, paths, result
 
 
@@ -362,8 +363,10 @@ def ingest_upload(spark: SparkSession, folder: str, file_id: int | None = None)
     files = t.landed_files.join(chosen, "file_id", "left_semi")
     run = new_run_dir(spark, "ingest_upload")
     paths = _load_paths(run)
-    import_stored_trips(t.stored_trips, paths.trips)
-    result = run_load(spark, files, t.landed_trips.join(chosen, "file_id", "left_semi"), paths)
+    result = run_load(
+        spark, files, t.landed_trips.join(chosen, "file_id", "left_semi"), paths,
+        prepare_trips=lambda: import_stored_trips(t.stored_trips, paths.trips),
+    )
     return result.appended.select(
         "row_hash", "ingestion_job_id", "region", "origin_wkt", "destination_wkt", "trip_ts", "datasource", "week_start"
     )
@@ -376,8 +379,9 @@ def groups_incremental(spark: SparkSession, folder: str) -> DataFrame:
     groups_path = f"{run}/trip_groups_daily"
     M.write_groups(A.trip_groups_daily(E.analytic_trips(t.stored_trips)), groups_path)
     paths = _load_paths(run)
-    import_stored_trips(t.stored_trips, paths.trips)
-    result = run_load(spark, t.landed_files, t.landed_trips, paths)
+    result = run_load(
+        spark, t.landed_files, t.landed_trips, paths, prepare_trips=lambda: import_stored_trips(t.stored_trips, paths.trips)
+    )
     M.refresh_groups(read_trips(spark, paths.trips), result.appended.select("week_start"), groups_path)
     return spark.read.parquet(groups_path).select(*M.GROUP_COLUMNS)
 
@@ -415,8 +419,9 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         LANDED_FILES,
     )
     paths = _load_paths(run)
-    import_stored_trips(t.stored_trips, paths.trips)
-    result = run_load(spark, export_file, records, paths)
+    result = run_load(
+        spark, export_file, records, paths, prepare_trips=lambda: import_stored_trips(t.stored_trips, paths.trips)
+    )
     return result.counters.select("rows_total", "rows_failed", "rows_processed")
 
 
