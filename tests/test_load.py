@@ -203,3 +203,14 @@ def test_csv_roundtrip_counts(spark, data_dir):
                (SELECT COUNT(DISTINCT normal_hash) FROM norm WHERE normal_hash NOT IN (SELECT h FROM stored)) AS fresh
     """).iloc[0]
     assert (row.rows_total, row.rows_failed, row.rows_processed) == (want.total, 0, want.fresh)
+
+
+def test_planned_reports_equal_what_the_load_records(spark, loaded):
+    folder, _, _, _, result = loaded
+    events = ["job_id", "seq", "event", "status", "rows_total", "rows_processed", "rows_failed", "error_message"]
+    assert sorted(map(tuple, queries.load_job_events(spark, folder).collect()), key=repr) == sorted(
+        map(tuple, result.events.select(*events).collect()), key=repr)
+    assert sorted(map(tuple, queries.job_progress(spark, folder).collect())) == sorted(map(tuple, result.progress.collect()))
+    counters = ["job_id", "status", "rows_total", "rows_processed", "rows_failed", "error_message"]
+    assert sorted(map(tuple, queries.ingest_counters(spark, folder).collect()), key=repr) == sorted(
+        map(tuple, result.counters.select(*counters).collect()), key=repr)

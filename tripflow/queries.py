@@ -24,11 +24,22 @@ from tripflow.operators import records as R
 from tripflow.operators import dedupe as D
 from tripflow.operators.dedupe import loadable_records, owners, stored_hashes
 from tripflow.plans import maintenance as M
-from tripflow.plans.load import LoadPaths, derived_job_id, quarantine, queued_events, run_load
-from tripflow.plans.store import import_stored_trips, read_trips, write_version
+from tripflow.plans.load import (
+    LoadPaths,
+    derived_job_id,
+    first_owners,
+    job_counters,
+    later_events,
+    progress_steps,
+    quarantine,
+    queued_events,
+    run_load,
+)
+from tripflow.plans.store import append_events, import_stored_trips, read_events, read_trips, write_version
 from tripflow.session import new_run_dir
 from tripflow.sources import landed as S
 from tripflow.sources.csv_files import export_rows, read_trip_csv, write_trip_csv
+from tripflow.sources.landed import registered_files
 from tripflow.sources.tables import Tables, stream_table, table_path
 from tripflow.streaming.ingest_stream import appended_rows, start_ingest_stream
 from tripflow.streaming.status_stream import StatusTables, current_dashboard, current_snapshot, start_status_stream
@@ -290,33 +301,52 @@ def trips_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return result.appended.select(*TRIPS_INGEST_COLUMNS)
 
 
+def _planned_new_trips(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The classified records of a load and the owner records it would store, without writing."""
+    hashed = loadable_records(t.landed_files, t.landed_trips)
+    fresh = D.new_trips_only(first_owners(hashed), stored_hashes(t.stored_trips))
+    return hashed, fresh
+
+
 def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, _, result = _full_load(spark, folder, "ingest_counters")
-    return result.counters.select("job_id", "status", "rows_total", "rows_processed", "rows_failed", "error_message")
+    """Final status and counters per job of a load of all landed files, planned without writing.
+
+    The counters are those the load records: rows read, rows rejected and
+    owner records whose fingerprint is not stored yet.
+    """
+    t = Tables(spark, folder)
+    hashed, fresh = _planned_new_trips(t)
+    counters = job_counters(registered_files(t.landed_files), hashed, fresh.withColumnRenamed("job_id", "ingestion_job_id"))
+    return counters.select("job_id", "status", "rows_total", "rows_processed", "rows_failed", "error_message")
 
 
 def load_job_events(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, _, result = _full_load(spark, folder, "load_job_events")
-    return result.events.select(
+    """The status events a load of all landed files publishes, appended to an event table."""
+    t = Tables(spark, folder)
+    hashed, fresh = _planned_new_trips(t)
+    registered = registered_files(t.landed_files)
+    counters = job_counters(registered, hashed, fresh.withColumnRenamed("job_id", "ingestion_job_id"))
+    progress = progress_steps(hashed, fresh, registered)
+    now = dt.datetime.now().replace(microsecond=0)
+    jobs = registered.select("job_id", "file_id", "source_name", "original_filename", "execution_mode")
+    path = f"{new_run_dir(spark, 'load_job_events')}/job_events"
+    append_events(queued_events(jobs, now).unionByName(later_events(counters, progress, now)), path)
+    return read_events(spark, path).select(
         "job_id", "seq", "event", "status", "rows_total", "rows_processed", "rows_failed", "error_message"
     )
 
 
 def job_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Progress counters of local-mode jobs, computed over a load of all landed files."""
-    _, _, _, result = _full_load(spark, folder, "job_progress")
-    return spark.read.parquet(_written(result.progress, spark, "job_progress_steps"))
-
-
-def _written(df: DataFrame, spark: SparkSession, purpose: str) -> str:
-    path = f"{new_run_dir(spark, purpose)}/result"
-    df.write.parquet(path)
-    return path
+    """Progress counters local-mode jobs publish during a load of all landed files (planned without writing)."""
+    t = Tables(spark, folder)
+    hashed, fresh = _planned_new_trips(t)
+    return progress_steps(hashed, fresh, registered_files(t.landed_files))
 
 
 def load_touched_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, _, result = _full_load(spark, folder, "load_touched_weeks")
-    return M.touched_weeks(result.appended)
+    """Per job, the weeks of the trips a load of all landed files stores (planned without writing)."""
+    _, fresh = _planned_new_trips(Tables(spark, folder))
+    return M.touched_weeks(fresh.withColumnRenamed("job_id", "ingestion_job_id"))
 
 
 def job_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
