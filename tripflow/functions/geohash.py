@@ -31,35 +31,38 @@ def axis_index(value: Column, span: float) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(raw, F.lit(0)), F.lit(_CELLS - 1)))
 
 
-def interleave(x: Column, y: Column) -> Column:
-    """30-bit code with the bits of ``x`` and ``y`` alternating, ``x`` in the higher place."""
+def interleave_sql(x: str, y: str) -> str:
+    """SQL for the 30-bit code with the bits of ``x`` and ``y`` alternating, ``x`` higher."""
     terms = []
     for bit in range(_AXIS_BITS):
-        terms.append(F.shiftleft(F.shiftright(x, bit).bitwiseAND(F.lit(1)), 2 * bit + 1))
-        terms.append(F.shiftleft(F.shiftright(y, bit).bitwiseAND(F.lit(1)), 2 * bit))
-    code = terms[0]
-    for term in terms[1:]:
-        code = code.bitwiseOR(term)
-    return code
-
-
-def cell_letters(code: Column) -> Column:
-    """The base-32 letters of a 30-bit code, most significant first."""
-    return F.concat(
-        *[
-            F.substr(
-                F.lit(GEOHASH_ALPHABET),
-                F.shiftright(code, 5 * (CELL_CHARS - 1 - i)).bitwiseAND(F.lit(31)) + 1,
-                F.lit(1),
-            )
-            for i in range(CELL_CHARS)
-        ]
-    )
+        terms.append(f"shiftleft(shiftright({x}, {bit}) & 1, {2 * bit + 1})")
+        terms.append(f"shiftleft(shiftright({y}, {bit}) & 1, {2 * bit})")
+    return " | ".join(terms)
+
+
+def cell_letters_sql(code: str) -> str:
+    """SQL for the base-32 letters of a 30-bit code, most significant first."""
+    letters = [
+        f"substr('{GEOHASH_ALPHABET}', (shiftright({code}, {5 * (CELL_CHARS - 1 - i)}) & 31) + 1, 1)"
+        for i in range(CELL_CHARS)
+    ]
+    return f"concat({', '.join(letters)})"
+
+
+def with_geohash6s(df: DataFrame, cells: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add, per ``out: (lon, lat)``, the six-character geohash; null when either part is null."""
+    temps = {out: (f"_{out}_x", f"_{out}_y", f"_{out}_code") for out in cells}
+    axes = {}
+    for out, (lon, lat) in cells.items():
+        x, y, _ = temps[out]
+        axes[x] = axis_index(F.col(lon), 360.0)
+        axes[y] = axis_index(F.col(lat), 180.0)
+    df = df.withColumns(axes)
+    df = df.withColumns({code: F.expr(interleave_sql(f"`{x}`", f"`{y}`")) for x, y, code in temps.values()})
+    df = df.withColumns({out: F.expr(cell_letters_sql(f"`{temps[out][2]}`")) for out in cells})
+    return df.drop(*[n for group in temps.values() for n in group])
 
 
 def with_geohash6(df: DataFrame, lon: str, lat: str, out: str) -> DataFrame:
     """Add ``out``: six-character geohash of (``lon``, ``lat``); null when either is null."""
-    x, y, code = f"_{out}_x", f"_{out}_y", f"_{out}_code"
-    df = df.withColumns({x: axis_index(F.col(lon), 360.0), y: axis_index(F.col(lat), 180.0)})
-    df = df.withColumn(code, interleave(F.col(x), F.col(y)))
-    return df.withColumn(out, cell_letters(F.col(code))).drop(x, y, code)
+    return with_geohash6s(df, {out: (lon, lat)})

@@ -29,101 +29,126 @@ def point_parts(text: Column) -> tuple[Column, Column]:
     return lon, lat
 
 
-def with_point_parts(df: DataFrame, text: str, lon: str, lat: str) -> DataFrame:
-    """Add ``lon`` and ``lat`` parsed from the point text column ``text``.
+def with_points_parts(df: DataFrame, points: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add, per ``text: (lon, lat)``, the two coordinates parsed from the point text column.
 
-    One pattern match validates the whole text; the two numbers are then cut
+    One pattern match validates each whole text; the two numbers are then cut
     out by position, without more pattern matching.
     """
-    ok, numbers = f"_{lon}_ok", f"_{lon}_numbers"
-    t = F.col(text)
-    df = df.withColumns(
-        {ok: t.rlike(POINT_PATTERN), numbers: F.split(F.substr(t, F.lit(8), F.length(t) - 8), " ")}
-    )
-    return df.withColumns(
-        {
-            lon: F.when(F.col(ok), F.get(F.col(numbers), 0).try_cast("double")),
-            lat: F.when(F.col(ok), F.get(F.col(numbers), 1).try_cast("double")),
-        }
-    ).drop(ok, numbers)
+    staged = {}
+    for text, (lon, _) in points.items():
+        t = F.col(text)
+        staged[f"_{lon}_ok"] = t.rlike(POINT_PATTERN)
+        staged[f"_{lon}_numbers"] = F.split(F.substr(t, F.lit(8), F.length(t) - 8), " ")
+    df = df.withColumns(staged)
+    parsed = {}
+    for lon, lat in points.values():
+        ok, numbers = F.col(f"_{lon}_ok"), F.col(f"_{lon}_numbers")
+        parsed[lon] = F.when(ok, F.get(numbers, 0).try_cast("double"))
+        parsed[lat] = F.when(ok, F.get(numbers, 1).try_cast("double"))
+    return df.withColumns(parsed).drop(*staged)
+
+
+def with_point_parts(df: DataFrame, text: str, lon: str, lat: str) -> DataFrame:
+    """Add ``lon`` and ``lat`` parsed from the point text column ``text``."""
+    return with_points_parts(df, {text: (lon, lat)})
 
 
-def _fixed_notation(digits: Column, exponent: Column) -> Column:
-    """Plain decimal text of 0.d1d2...dn x 10^(exponent+1), at least one decimal."""
-    n = F.length(digits)
+# The text rendering below is Spark SQL text: the expressions are long, and one
+# SQL string is parsed in the JVM in one call while the plan is built.
+
+
+def _fixed_sql(d: str, e: str) -> str:
+    """Plain decimal text of 0.d1d2...dn x 10^(e+1), at least one decimal."""
     return (
-        F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
-        .when(n <= exponent + 1, F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - n), F.lit(".0")))
-        .otherwise(
-            F.concat(F.substr(digits, F.lit(1), exponent + 1), F.lit("."), F.substr(digits, exponent + 2))
-        )
+        f"CASE WHEN {e} < 0 THEN concat('0.', repeat('0', -{e} - 1), {d}) "
+        f"WHEN length({d}) <= {e} + 1 THEN concat({d}, repeat('0', {e} + 1 - length({d})), '.0') "
+        f"ELSE concat(substr({d}, 1, {e} + 1), '.', substr({d}, {e} + 2)) END"
     )
 
 
-def _scientific(digits: Column, exponent: Column) -> Column:
-    mantissa = F.when(
-        F.length(digits) > 1,
-        F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."), F.substr(digits, F.lit(2))),
-    ).otherwise(digits)
-    return F.concat(
-        mantissa,
-        F.lit("e"),
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(exponent) < 10, F.lit("0")).otherwise(F.lit("")),
-        F.abs(exponent).cast("string"),
+def _scientific_sql(d: str, e: str) -> str:
+    """``d.ddde±NN`` text of the same value."""
+    return (
+        f"concat(CASE WHEN length({d}) > 1 THEN concat(substr({d}, 1, 1), '.', substr({d}, 2)) ELSE {d} END, "
+        f"'e', CASE WHEN {e} < 0 THEN '-' ELSE '+' END, CASE WHEN abs({e}) < 10 THEN '0' ELSE '' END, "
+        f"cast(abs({e}) AS STRING))"
     )
 
 
-def _with_digit_parts(df: DataFrame, value: str, tag: str) -> tuple[DataFrame, Column, Column, Column, Column]:
-    """Stage Spark's text of a double and, for ``d.dddE±n`` texts, its sign, digits and exponent."""
-    java, sign, digits, exponent = (f"_{tag}_{n}" for n in ("java", "sign", "digits", "exp"))
-    df = df.withColumn(java, F.col(value).cast("string"))
-    j = F.col(java)
-    sci = j.contains("E")
-    df = df.withColumns(
-        {
-            sign: F.when(j.startswith("-"), F.lit("-")).otherwise(F.lit("")),
-            digits: F.when(
-                sci,
-                F.regexp_replace(
-                    F.regexp_replace(F.regexp_extract(j, r"^-?([0-9.]+)E", 1), r"\.", ""), r"(?<=.)0+$", ""
-                ),
-            ),
-            exponent: F.when(sci, F.regexp_extract(j, r"E(-?[0-9]+)$", 1).try_cast("int")),
-        }
+def _digit_sql(j: str) -> tuple[str, str, str]:
+    """Sign, significant digits and decimal exponent of a ``d.dddE±n`` text (null otherwise)."""
+    sign = f"CASE WHEN startswith({j}, '-') THEN '-' ELSE '' END"
+    digits = (
+        f"CASE WHEN contains({j}, 'E') THEN regexp_replace(regexp_replace("
+        f"regexp_extract({j}, '^-?([0-9.]+)E', 1), '[.]', ''), '(?<=.)0+$', '') END"
     )
-    return df, j, F.col(sign), F.col(digits), F.col(exponent)
+    exponent = f"CASE WHEN contains({j}, 'E') THEN try_cast(regexp_extract({j}, 'E(-?[0-9]+)$', 1) AS INT) END"
+    return sign, digits, exponent
 
 
-def with_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: the shortest round-trip text of the double column ``value``.
+def _with_texts(df: DataFrame, values: dict[str, str], render) -> DataFrame:
+    """Add one text column per ``out: value`` pair in three staged projections.
+
+    ``render(java, sign, digits, exponent)`` gives the SQL of the text from
+    Spark's text of the double and its parts; every stage refers to the
+    previous one by name.
+    """
+    names = {out: [f"_{out}_{n}" for n in ("java", "sign", "digits", "exp")] for out in values}
+    df = df.withColumns({names[out][0]: F.col(value).cast("string") for out, value in values.items()})
+    parts = {}
+    for out in values:
+        java, sign, digits, exponent = names[out]
+        for name, sql in zip((sign, digits, exponent), _digit_sql(f"`{java}`")):
+            parts[name] = F.expr(sql)
+    df = df.withColumns(parts)
+    df = df.withColumns({out: F.expr(render(*[f"`{n}`" for n in names[out]])) for out in values})
+    return df.drop(*[n for group in names.values() for n in group])
+
+
+def _shortest_sql(j: str, s: str, d: str, e: str) -> str:
+    special = f"CASE WHEN {j} = 'Infinity' THEN 'inf' WHEN {j} = '-Infinity' THEN '-inf' WHEN {j} = 'NaN' THEN 'nan' END"
+    rebuilt = f"concat({s}, CASE WHEN {e} >= -4 AND {e} < 16 THEN {_fixed_sql(d, e)} ELSE {_scientific_sql(d, e)} END)"
+    return f"coalesce({special}, CASE WHEN contains({j}, 'E') THEN {rebuilt} ELSE {j} END)"
+
+
+def _plain_sql(j: str, s: str, d: str, e: str) -> str:
+    return f"CASE WHEN contains({j}, 'E') THEN concat({s}, {_fixed_sql(d, e)}) ELSE {j} END"
+
+
+def with_double_texts(df: DataFrame, values: dict[str, str]) -> DataFrame:
+    """Add, per ``out: value`` pair, the shortest round-trip text of the double column ``value``.
 
     Spark's cast gives the shortest digits but switches to ``d.dddE±n`` below
     1e-3 and from 1e7.  Those cases are rebuilt from the digits and exponent:
     plain decimals for exponents -4..15, otherwise ``d.ddde±NN``.
     """
-    tag = f"{out}_t"
-    df, java, sign, digits, exponent = _with_digit_parts(df, value, tag)
-    rebuilt = F.concat(
-        sign,
-        F.when((exponent >= -4) & (exponent < 16), _fixed_notation(digits, exponent)).otherwise(
-            _scientific(digits, exponent)
-        ),
-    )
-    special = (
-        F.when(java == "Infinity", F.lit("inf"))
-        .when(java == "-Infinity", F.lit("-inf"))
-        .when(java == "NaN", F.lit("nan"))
-    )
-    text = F.coalesce(special, F.when(java.contains("E"), rebuilt).otherwise(java))
-    return df.withColumn(out, text).drop(*[f"_{tag}_{n}" for n in ("java", "sign", "digits", "exp")])
+    return _with_texts(df, values, _shortest_sql)
+
+
+def with_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``: the shortest round-trip text of the double column ``value``."""
+    return with_double_texts(df, {out: value})
+
+
+def with_point_texts(df: DataFrame, points: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add, per ``out: (lon, lat)``, the canonical ``POINT (lon lat)`` text; null when a part is null."""
+    parts = {}
+    for out, (lon, lat) in points.items():
+        parts[f"_{out}_lon_text"] = lon
+        parts[f"_{out}_lat_text"] = lat
+    df = with_double_texts(df, parts)
+    return df.withColumns(
+        {
+            out: F.concat(F.lit("POINT ("), F.col(f"_{out}_lon_text"), F.lit(" "), F.col(f"_{out}_lat_text"), F.lit(")"))
+            for out in points
+        }
+    ).drop(*parts)
 
 
 def with_point_text(df: DataFrame, lon: str, lat: str, out: str) -> DataFrame:
     """Add ``out``: canonical ``POINT (lon lat)`` text; null when either part is null."""
-    a, b = f"_{out}_lon_text", f"_{out}_lat_text"
-    df = with_double_text(with_double_text(df, lon, a), lat, b)
-    return df.withColumn(out, F.concat(F.lit("POINT ("), F.col(a), F.lit(" "), F.col(b), F.lit(")"))).drop(a, b)
+    return with_point_texts(df, {out: (lon, lat)})
 
 
 def with_plain_decimal_text(df: DataFrame, value: str, out: str) -> DataFrame:
@@ -132,10 +157,7 @@ def with_plain_decimal_text(df: DataFrame, value: str, out: str) -> DataFrame:
     Used when writing points back to CSV, whose point format has no exponent.
     The digits are the shortest round-trip digits.
     """
-    tag = f"{out}_t"
-    df, java, sign, digits, exponent = _with_digit_parts(df, value, tag)
-    text = F.when(java.contains("E"), F.concat(sign, _fixed_notation(digits, exponent))).otherwise(java)
-    return df.withColumn(out, text).drop(*[f"_{tag}_{n}" for n in ("java", "sign", "digits", "exp")])
+    return _with_texts(df, {out: value}, _plain_sql)
 
 
 def with_export_point_text(df: DataFrame, text: str, out: str) -> DataFrame:

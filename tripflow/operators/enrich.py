@@ -11,21 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.fingerprint import trip_fingerprint
-from tripflow.functions.geohash import with_geohash6
-from tripflow.functions.points import with_point_parts
+from tripflow.functions.geohash import with_geohash6s
+from tripflow.functions.points import with_points_parts
 from tripflow.functions.times import day_date, time_bucket, week_start
 
 
 def with_coordinates(trips: DataFrame) -> DataFrame:
     """Add the four coordinates read from ``origin_wkt`` and ``destination_wkt``."""
-    trips = with_point_parts(trips, "origin_wkt", "origin_lon", "origin_lat")
-    return with_point_parts(trips, "destination_wkt", "destination_lon", "destination_lat")
+    return with_points_parts(
+        trips, {"origin_wkt": ("origin_lon", "origin_lat"), "destination_wkt": ("destination_lon", "destination_lat")}
+    )
 
 
 def with_cells(trips: DataFrame) -> DataFrame:
     """Add origin and destination geohash cells (needs the four coordinates)."""
-    trips = with_geohash6(trips, "origin_lon", "origin_lat", "origin_geohash")
-    return with_geohash6(trips, "destination_lon", "destination_lat", "destination_geohash")
+    return with_geohash6s(
+        trips,
+        {"origin_geohash": ("origin_lon", "origin_lat"), "destination_geohash": ("destination_lon", "destination_lat")},
+    )
 
 
 def with_calendar(trips: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.fingerprint import trip_fingerprint
-from tripflow.functions.points import in_range, with_point_parts, with_point_text
+from tripflow.functions.points import in_range, with_point_texts, with_points_parts
 from tripflow.functions.text import is_blank, strip_ws
 from tripflow.functions.times import parse_trip_time
 from tripflow.schemas import TRIP_FIELDS
@@ -116,11 +116,13 @@ def parse_records(records: DataFrame) -> DataFrame:
             "_clean_datetime": strip_ws(c("datetime")),
         }
     )
-    parsed = with_point_parts(trimmed, "origin_sent", "origin_lon", "origin_lat")
-    parsed = with_point_parts(parsed, "destination_sent", "destination_lon", "destination_lat")
+    parsed = with_points_parts(
+        trimmed, {"origin_sent": ("origin_lon", "origin_lat"), "destination_sent": ("destination_lon", "destination_lat")}
+    )
     parsed = parsed.withColumn("trip_ts", parse_trip_time(c("_clean_datetime"))).drop("_clean_datetime")
-    parsed = with_point_text(parsed, "origin_lon", "origin_lat", "origin_wkt")
-    parsed = with_point_text(parsed, "destination_lon", "destination_lat", "destination_wkt")
+    parsed = with_point_texts(
+        parsed, {"origin_wkt": ("origin_lon", "origin_lat"), "destination_wkt": ("destination_lon", "destination_lat")}
+    )
     reason = reject_reason(
         c("clean_region"),
         c("clean_datasource"),
