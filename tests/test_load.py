@@ -214,3 +214,24 @@ def test_planned_reports_equal_what_the_load_records(spark, loaded):
     counters = ["job_id", "status", "rows_total", "rows_processed", "rows_failed", "error_message"]
     assert sorted(map(tuple, queries.ingest_counters(spark, folder).collect()), key=repr) == sorted(
         map(tuple, result.counters.select(*counters).collect()), key=repr)
+
+
+def test_csv_quotes_fields_and_reads_them_back(spark, tmp_path):
+    import datetime as _dt
+
+    from tripflow.schemas import STORED_TRIPS
+    from tripflow.sources.csv_files import export_rows, read_trip_csv, write_trip_csv
+
+    # Made-up stored trips whose texts hold a comma, doubled quotes and a line break.
+    rows = [
+        (1, 'Port "North", East', "POINT (1.5 2.0)", "POINT (0.00005 2.0)", _dt.datetime(2025, 5, 1, 1, 2, 3), "a,b", "j", _dt.datetime(2025, 5, 2)),
+        (2, "Two\nLines", "POINT (1.5 2.0)", "POINT (1e-05 2.0)", _dt.datetime(2025, 5, 1, 1, 2, 3), "plain", "j", _dt.datetime(2025, 5, 2)),
+    ]
+    stored = spark.createDataFrame(rows, STORED_TRIPS)
+    path = str(tmp_path / "quoted")
+    write_trip_csv(export_rows(stored), path)
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    assert '"Port ""North"", East"' in text and '"a,b"' in text and '"Two\nLines"' in text
+    back = read_trip_csv(spark, path, multiline=True).orderBy("datasource").collect()
+    assert [(r.region, r.destination_coord, r.datasource) for r in back] == [
+        ('Port "North", East', "POINT (0.00005 2.0)", "a,b"), ("Two\nLines", "POINT (0.00001 2.0)", "plain")]
