@@ -21,11 +21,14 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 def append_trips(rows: DataFrame, path: str) -> None:
     """Append trip rows, one folder per week, files sorted by region and cell.
 
-    No shuffle: each task writes its own rows, sorted so it has one open file
-    at a time, and a busy week is spread over every task that holds it.
+    The rebalance hint lets adaptive execution cut the rows into output files
+    of the advisory size per week: a busy week is split over several tasks and
+    quiet weeks are coalesced, instead of every task writing a small file for
+    every week it happens to hold.
     """
     (
         rows.select(*TRIPS.fieldNames())
+        .hint("rebalance", "week_start")
         .sortWithinPartitions("week_start", "region", "origin_geohash")
         .write.mode("append")
         .partitionBy("week_start")
