@@ -8,7 +8,7 @@ Steps, all as Spark jobs over the landed tables:
 4. keep one owner record per fingerprint in landed order (written once), drop fingerprints
    already stored (reading only the stored fingerprints of the weeks the load
    touches), and append the rest to the trips table by ``week_start``;
-5. count per job what was read, rejected and newly stored, publish
+5. count per job what was read, rejected and newly stored, save the counters, publish
    ``processing``, progress (local mode) and terminal events.
 
 Counters of newly stored rows come from the rows written, never from
@@ -60,12 +60,13 @@ class LoadResult:
 
 @dataclass
 class LoadPaths:
-    """Where a load writes: trips table, event log, quarantine and its staged new rows."""
+    """Where a load writes: trips table, event log, quarantine, staging and per-job counters."""
 
     trips: str
     events: str
     rejected: str
     staged: str
+    counters: str | None = None
 
 
 def _now() -> dt.datetime:
@@ -306,6 +307,9 @@ def run_load(
     counters = job_counters(registered, hashed, appended)
     progress = progress_steps(hashed, staged, registered)
     append_events(later_events(counters, progress, load_time), paths.events)
+    if paths.counters is not None:
+        saved = counters.withColumn("saved_at", F.lit(load_time).cast("timestamp_ntz"))
+        saved.write.mode("overwrite" if overwrite_batch else "append").parquet(paths.counters)
 
     events = read_events(spark, paths.events).join(jobs.select("job_id"), "job_id", "left_semi")
     rejected = spark.read.schema(QUARANTINE).parquet(paths.rejected).join(jobs.select("job_id"), "job_id", "left_semi")

@@ -261,7 +261,13 @@ def raw_weekly_average(spark: SparkSession, folder: str, region: str = REGION) -
 
 
 def _load_paths(run: str) -> LoadPaths:
-    return LoadPaths(trips=f"{run}/trips", events=f"{run}/job_events", rejected=f"{run}/rejected", staged=f"{run}/staged")
+    return LoadPaths(
+        trips=f"{run}/trips",
+        events=f"{run}/job_events",
+        rejected=f"{run}/rejected",
+        staged=f"{run}/staged",
+        counters=f"{run}/job_counters",
+    )
 
 
 def _full_load(spark: SparkSession, folder: str, purpose: str):
@@ -364,7 +370,7 @@ def reingest_idempotence(spark: SparkSession, folder: str) -> DataFrame:
     """Load everything, then load every loadable file again under new jobs; nothing may be appended."""
     t, run, paths, first = _full_load(spark, folder, "reingest_idempotence")
     again_files = t.landed_files.withColumn("job_id", derived_job_id(F.col("job_id"), "reload"))
-    second_paths = LoadPaths(paths.trips, paths.events, f"{run}/rejected_2", f"{run}/staged_2")
+    second_paths = LoadPaths(paths.trips, paths.events, f"{run}/rejected_2", f"{run}/staged_2", paths.counters)
     second = run_load(spark, again_files, t.landed_trips, second_paths)
     loadable = S.loadable_files(again_files).select("file_id", "job_id")
     appended = second.appended.groupBy(F.col("ingestion_job_id").alias("job_id")).agg(
