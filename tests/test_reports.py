@@ -134,3 +134,50 @@ def test_owners_do_not_depend_on_partitioning(spark, data_dir):
         shuffled = records.repartition(parts)
         results.append(sorted(map(tuple, dedupe_batch(with_fingerprint(parse_records(shuffled))).collect())))
     assert results[0] == results[1]
+
+
+def brute_force_stream(events, watches):
+    distinct = {e[0]: e for e in events}.values()
+    by_job = {}
+    for e in distinct:
+        by_job.setdefault(e[1], []).append(e)
+    accepted = {}
+    for job, evs in by_job.items():
+        evs = sorted(evs, key=lambda e: (e[2], e[0]))
+        kept = []
+        for e in evs:
+            kept.append(e)
+            if e[3] in ("completed", "failed"):
+                break
+        accepted[job] = kept
+    out = []
+    for watch_id, job, at in watches:
+        evs = accepted.get(job, [])
+        seen = [i for i, e in enumerate(evs) if e[9] <= at]
+        if not seen:
+            continue
+        snap = max(seen)
+        for pos, e in enumerate(evs[snap:]):
+            out.append((watch_id, pos, job, "snapshot" if pos == 0 else e[3], e[4], e[5], e[6], e[7], e[8]))
+    return sorted(out, key=repr)
+
+
+def test_event_stream_matches_brute_force_on_dense_random_events(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up events: three jobs, clocks jumping back and forth within a few minutes.
+    events, watches, eid = [], [], 0
+    for job in ("j1", "j2", "j3"):
+        for seq in range(1, 40):
+            eid += 1
+            kind = rng.choice(["progress"] * 8 + ["processing", "completed", "failed"])
+            ts = T0 + dt.timedelta(seconds=rng.randint(0, 300))
+            events.append(ev(eid, job, seq if rng.random() > 0.1 else seq - 1, kind, kind, 0, seq, seq, 0)[:9] + (ts,))
+            if rng.random() < 0.2:
+                events.append(events[-1])
+    for wid in range(60):
+        watches.append((wid, rng.choice(["j1", "j2", "j3", "nope"]), T0 + dt.timedelta(seconds=rng.randint(-30, 330))))
+    watches.append((100, "j1", events[0][9]))
+    got = L.job_event_stream(spark.createDataFrame(watches, STATUS_WATCHES), spark.createDataFrame(events, JOB_EVENTS))
+    assert sorted(map(tuple, got.collect()), key=repr) == brute_force_stream(events, watches)

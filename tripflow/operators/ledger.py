@@ -12,10 +12,13 @@ collected group, so a job with very many progress events is no hot spot.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.text import last_line
+from tripflow.operators.running import running_totals
 
 TERMINAL = ["completed", "failed"]
 ACTIVE = ["queued", "processing"]
@@ -197,32 +200,75 @@ def orphan_job_events(job_events: DataFrame, jobs: DataFrame) -> DataFrame:
     return counts.join(status, "job_id")
 
 
+# Width of the time buckets used to find each subscription's snapshot event.
+SNAPSHOT_BUCKET_SECONDS = 60
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def event_positions(accepted: DataFrame) -> DataFrame:
+    """Add ``idx``: the 1-based position of each accepted event in its job's order.
+
+    A chunked running count, so a job with very many events is not one task.
+    """
+    counted = running_totals(accepted.withColumn("_one", F.lit(1)), ["job_id"], "seq", ["_one"], tiebreak=["event_id"])
+    return counted.withColumnRenamed("_one_running", "idx").drop("_one")
+
+
+def snapshot_positions(watches: DataFrame, indexed: DataFrame, bucket_seconds: int = SNAPSHOT_BUCKET_SECONDS) -> DataFrame:
+    """Per subscription, the position of the last accepted event published at or before it.
+
+    An as-of lookup without a window over a job's events: events are first
+    summarised per job and time bucket (the highest position in the bucket);
+    a running maximum over those summaries, merged in time order with the
+    subscriptions, gives the best position in earlier buckets, and events of
+    the subscription's own bucket are compared one by one.
+    """
+    def bucket(ts: Column) -> Column:
+        micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+        return F.floor(micros / F.lit(bucket_seconds * 1_000_000))
+
+    events = indexed.select("job_id", "event_ts", "idx", bucket(F.col("event_ts")).alias("bucket"))
+    subs = watches.select("watch_id", "job_id", "watched_at", bucket(F.col("watched_at")).alias("bucket"))
+    per_bucket = events.groupBy("job_id", "bucket").agg(F.max("idx").alias("bucket_max"))
+    # A subscription sorts before the summary of its own bucket, so the running
+    # maximum it sees covers strictly earlier buckets only.
+    marks = subs.select(
+        "job_id", "bucket", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("bucket_max"), "watch_id"
+    ).unionByName(
+        per_bucket.select(
+            "job_id", "bucket", F.lit(1).alias("kind"), "bucket_max", F.lit(None).cast("bigint").alias("watch_id")
+        )
+    )
+    before = Window.partitionBy("job_id").orderBy("bucket", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = (
+        marks.withColumn("best", F.max("bucket_max").over(before))
+        .where(F.col("kind") == 0)
+        .select("watch_id", F.col("best").alias("earlier_max"))
+    )
+    same_bucket = (
+        subs.join(events, ["job_id", "bucket"])
+        .where(F.col("event_ts") <= F.col("watched_at"))
+        .groupBy("watch_id")
+        .agg(F.max("idx").alias("bucket_best"))
+    )
+    return (
+        subs.join(earlier, "watch_id", "left")
+        .join(same_bucket, "watch_id", "left")
+        .select("watch_id", "job_id", F.greatest("earlier_max", "bucket_best").alias("snap_idx"))
+        .where(F.col("snap_idx").isNotNull())
+    )
+
+
 def job_event_stream(watches: DataFrame, job_events: DataFrame) -> DataFrame:
     """Per subscription: a snapshot event, then the job's later accepted events through
     the first terminal one.
 
     The snapshot is the last accepted event (by order) published at or before
     the subscription time.  Events between the snapshot and the subscription
-    are delivered after it, so none is lost.  Finding the snapshot is an as-of
-    lookup: events and subscriptions of a job are merged in time order and a
-    running maximum of the event position is carried forward.
+    are delivered after it, so none is lost.
     """
-    accepted = accepted_events(job_events)
-    by_order = Window.partitionBy("job_id").orderBy(*_ORDER)
-    indexed = accepted.withColumn("idx", F.row_number().over(by_order))
-    marks = indexed.select(
-        "job_id", F.col("event_ts").alias("ts"), F.lit(0).alias("kind"), "idx", F.lit(None).cast("bigint").alias("watch_id")
-    ).unionByName(
-        watches.select(
-            "job_id", F.col("watched_at").alias("ts"), F.lit(1).alias("kind"), F.lit(None).cast("int").alias("idx"), "watch_id"
-        )
-    )
-    upto = Window.partitionBy("job_id").orderBy("ts", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    snap = (
-        marks.withColumn("snap_idx", F.max("idx").over(upto))
-        .where((F.col("kind") == 1) & F.col("snap_idx").isNotNull())
-        .select("watch_id", "job_id", "snap_idx")
-    )
+    indexed = event_positions(accepted_events(job_events))
+    snap = snapshot_positions(watches, indexed)
     joined = snap.join(indexed, "job_id").where(F.col("idx") >= F.col("snap_idx"))
     position = (F.col("idx") - F.col("snap_idx")).cast("bigint")
     return joined.select(

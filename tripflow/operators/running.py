@@ -22,9 +22,11 @@ def running_totals(
     position: str,
     measures: list[str],
     chunk_size: int = DEFAULT_CHUNK,
+    tiebreak: list[str] | None = None,
 ) -> DataFrame:
     """Add ``<m>_running`` for each measure: its sum over rows of the same keys up
-    to and including this row's position (positions must be unique per key)."""
+    to and including this row in the order (``position``, *``tiebreak``), which
+    must be unique per key.  Chunks are ranges of ``position``."""
     chunk = F.floor(F.col(position) / F.lit(chunk_size)).alias("_chunk")
     chunked = df.select("*", chunk)
     sums = chunked.groupBy(*keys, "_chunk").agg(*[F.sum(m).alias(m) for m in measures])
@@ -32,7 +34,9 @@ def running_totals(
     offsets = sums.select(
         *keys, "_chunk", *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_{m}_offset") for m in measures]
     )
-    upto = Window.partitionBy(*keys, "_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy(*keys, "_chunk").orderBy(position, *(tiebreak or [])).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     joined = chunked.join(offsets, [*keys, "_chunk"])
     return joined.select(
         *df.columns,
