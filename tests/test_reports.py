@@ -181,3 +181,21 @@ def test_event_stream_matches_brute_force_on_dense_random_events(spark):
     watches.append((100, "j1", events[0][9]))
     got = L.job_event_stream(spark.createDataFrame(watches, STATUS_WATCHES), spark.createDataFrame(events, JOB_EVENTS))
     assert sorted(map(tuple, got.collect()), key=repr) == brute_force_stream(events, watches)
+
+
+def test_stored_point_texts_may_hold_exponents(spark):
+    from tripflow.operators.enrich import geohash_cells
+    from tripflow.operators.quality import stored_text_duplicates
+    from tripflow.schemas import STORED_TRIPS
+
+    # Made-up stored rows: one trip stored twice, once with an exponent in its point text.
+    rows = [
+        (1, "R", "POINT (5e-05 1.0)", "POINT (2.0 3.0)", T0, "d", "j", T0),
+        (2, "R", "POINT (0.00005 1.0)", "POINT (2.0 3.0)", T0, "d", "j", T0),
+        (3, "R", "POINT (1.5E+01 1.0)", "POINT (2.0 3.0)", T0, "d", "j", T0),
+    ]
+    stored = spark.createDataFrame(rows, STORED_TRIPS)
+    cells = {r.trip_id: (r.origin_lon, r.origin_geohash) for r in geohash_cells(stored).collect()}
+    assert cells[1][0] == 5e-05 and cells[3][0] == 15.0 and cells[1][1] == cells[2][1]
+    dupes = {r.trip_id: r.copies for r in stored_text_duplicates(stored).collect()}
+    assert dupes == {1: 2, 2: 2}

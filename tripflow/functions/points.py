@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
+# Point text as sent in an uploaded record: no exponents.
 POINT_PATTERN = rf"^POINT \({_NUMBER} {_NUMBER}\)\z"
+# Point text as stored: canonical text may write small or huge numbers with an exponent.
+_STORED_NUMBER = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)"
+STORED_POINT_PATTERN = rf"^POINT \({_STORED_NUMBER} {_STORED_NUMBER}\)\z"
 
 
 def point_parts(text: Column) -> tuple[Column, Column]:
@@ -29,16 +33,19 @@ def point_parts(text: Column) -> tuple[Column, Column]:
     return lon, lat
 
 
-def with_points_parts(df: DataFrame, points: dict[str, tuple[str, str]]) -> DataFrame:
+def with_points_parts(
+    df: DataFrame, points: dict[str, tuple[str, str]], pattern: str = POINT_PATTERN
+) -> DataFrame:
     """Add, per ``text: (lon, lat)``, the two coordinates parsed from the point text column.
 
     One pattern match validates each whole text; the two numbers are then cut
-    out by position, without more pattern matching.
+    out by position, without more pattern matching.  Use
+    ``STORED_POINT_PATTERN`` for stored texts, which may hold exponents.
     """
     staged = {}
     for text, (lon, _) in points.items():
         t = F.col(text)
-        staged[f"_{lon}_ok"] = t.rlike(POINT_PATTERN)
+        staged[f"_{lon}_ok"] = t.rlike(pattern)
         staged[f"_{lon}_numbers"] = F.split(F.substr(t, F.lit(8), F.length(t) - 8), " ")
     df = df.withColumns(staged)
     parsed = {}

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.fingerprint import trip_fingerprint
 from tripflow.functions.geohash import with_geohash6s
-from tripflow.functions.points import with_points_parts
+from tripflow.functions.points import STORED_POINT_PATTERN, with_points_parts
 from tripflow.functions.times import day_date, time_bucket, week_start
 
 
 def with_coordinates(trips: DataFrame) -> DataFrame:
     """Add the four coordinates read from ``origin_wkt`` and ``destination_wkt``."""
     return with_points_parts(
-        trips, {"origin_wkt": ("origin_lon", "origin_lat"), "destination_wkt": ("destination_lon", "destination_lat")}
+        trips,
+        {"origin_wkt": ("origin_lon", "origin_lat"), "destination_wkt": ("destination_lon", "destination_lat")},
+        STORED_POINT_PATTERN,
     )
 
 

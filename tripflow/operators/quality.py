@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tripflow.functions.fingerprint import trip_fingerprint
-from tripflow.functions.points import with_point_texts, with_points_parts
+from tripflow.functions.points import STORED_POINT_PATTERN, with_point_texts, with_points_parts
 from tripflow.operators.records import keep_rows
 from tripflow.schemas import TRIP_FIELDS
 
@@ -45,7 +45,9 @@ def region_name_variants(hashed: DataFrame) -> DataFrame:
 
 def with_normal_fingerprint(trips: DataFrame) -> DataFrame:
     """Add ``normal_hash``: the fingerprint with the stored point texts in canonical form."""
-    df = with_points_parts(trips, {"origin_wkt": ("_o_lon", "_o_lat"), "destination_wkt": ("_d_lon", "_d_lat")})
+    df = with_points_parts(
+        trips, {"origin_wkt": ("_o_lon", "_o_lat"), "destination_wkt": ("_d_lon", "_d_lat")}, STORED_POINT_PATTERN
+    )
     df = with_point_texts(df, {"_o_wkt": ("_o_lon", "_o_lat"), "_d_wkt": ("_d_lon", "_d_lat")})
     h = trip_fingerprint(F.col("region"), F.col("_o_wkt"), F.col("_d_wkt"), F.col("trip_ts"), F.col("datasource"))
     return df.withColumn("normal_hash", h).drop("_o_lon", "_o_lat", "_d_lon", "_d_lat", "_o_wkt", "_d_wkt")

@@ -2,10 +2,10 @@
 WITH norm AS (
   SELECT trip_id,
     sha256(region || '|'
-      || 'POINT (' || CAST(CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 1) AS DOUBLE) AS VARCHAR) || ' '
-      || CAST(CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 2) AS DOUBLE) AS VARCHAR) || ')' || '|'
-      || 'POINT (' || CAST(CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 1) AS DOUBLE) AS VARCHAR) || ' '
-      || CAST(CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 2) AS DOUBLE) AS VARCHAR) || ')' || '|'
+      || 'POINT (' || CAST(CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 1) AS DOUBLE) AS VARCHAR) || ' '
+      || CAST(CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 2) AS DOUBLE) AS VARCHAR) || ')' || '|'
+      || 'POINT (' || CAST(CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 1) AS DOUBLE) AS VARCHAR) || ' '
+      || CAST(CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 2) AS DOUBLE) AS VARCHAR) || ')' || '|'
       || strftime(trip_ts, '%Y-%m-%d %H:%M:%S') || '|' || datasource) AS normal_hash
   FROM stored_trips
 ), stored AS (

@@ -1,10 +1,10 @@
 -- Trips with origin or destination inside the box 21.2,48.6,21.4,48.8.
 WITH pts AS (
   SELECT *,
-    CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 1) AS DOUBLE) AS o_lon,
-    CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 2) AS DOUBLE) AS o_lat,
-    CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 1) AS DOUBLE) AS d_lon,
-    CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 2) AS DOUBLE) AS d_lat
+    CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 1) AS DOUBLE) AS o_lon,
+    CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 2) AS DOUBLE) AS o_lat,
+    CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 1) AS DOUBLE) AS d_lon,
+    CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 2) AS DOUBLE) AS d_lat
   FROM stored_trips
 ), flagged AS (
   SELECT trip_id,

@@ -1,10 +1,10 @@
 -- Coordinates and six-character geohash cells of each stored trip.
 WITH pts AS (
   SELECT *,
-    CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 1) AS DOUBLE) AS origin_lon,
-    CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 2) AS DOUBLE) AS origin_lat,
-    CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 1) AS DOUBLE) AS destination_lon,
-    CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$', 2) AS DOUBLE) AS destination_lat
+    CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 1) AS DOUBLE) AS origin_lon,
+    CAST(regexp_extract(origin_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 2) AS DOUBLE) AS origin_lat,
+    CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 1) AS DOUBLE) AS destination_lon,
+    CAST(regexp_extract(destination_wkt, '^POINT \((-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) (-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$', 2) AS DOUBLE) AS destination_lat
   FROM stored_trips
 ), axes AS (
   SELECT *,
