@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -40,7 +41,8 @@ def spark() -> SparkSession:
 
 
 def normalize(value):
-    """A comparable, hashable form of a result value (floats to 9 significant digits)."""
+    """A comparable, hashable form of a result value (floats to 9 significant digits,
+    JSON objects compared as parsed values)."""
     if value is None:
         return None
     if isinstance(value, bool):
@@ -58,6 +60,11 @@ def normalize(value):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, str) and value.startswith("{"):
+        try:
+            return "json:" + json.dumps(json.loads(value), sort_keys=True)
+        except ValueError:
+            return value
     return value
 
 
