@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +50,48 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dic
                 )
 
     return df.mapInArrow(run, schema)
+
+
+class WordCodes(dict):
+    """64-bit codes of words, computed once per word and process by ``code``; ``most`` bounds the words kept."""
+
+    def __init__(self, code: Callable[[bytes], int], most: int = 500_000):
+        super().__init__()
+        self.code, self.most = code, most
+
+    def __missing__(self, word: bytes) -> int:
+        made = self[word] = self.code(word)
+        return made
+
+    def of(self, found: list[bytes]) -> np.ndarray:
+        if len(self) > self.most:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+
+
+def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` codes."""
+    n = max(len(codes) - size + 1, 0)
+    made = np.full(n, size, np.uint64)
+    for at in range(size):
+        made = (made ^ codes[at : at + n]) * np.uint64(0x9E3779B97F4A7C15)
+        made ^= made >> np.uint64(29)
+    return made
+
+
+def text_chunks(keys: pa.Array, texts: pa.Array, most: int = 200_000) -> Iterator[tuple[list, list[bytes], np.ndarray]]:
+    """Texts with a word, several at a time: (their keys, all their words, where each text's words start).
+
+    A chunk ends with the text that takes it to ``most`` words, so array operations are few and bounded.
+    """
+    of, found, firsts = [], [], []
+    for key, text in zip(keys.to_pylist(), texts):
+        if own := words(text.as_py()):
+            of.append(key)
+            firsts.append(len(found))
+            found += own
+            if len(found) >= most:
+                yield of, found, np.array(firsts)
+                of, found, firsts = [], [], []
+    if found:
+        yield of, found, np.array(firsts)

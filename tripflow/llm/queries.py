@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import language_id, packing, quality_rules
+from tripflow.llm import decontamination, language_id, packing, quality_rules
 from tripflow.llm.common import read
 
 
@@ -38,3 +38,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, model).select(
         "doc_id", (doc_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "accepted"
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark questions found in documents, re-parameterised ones included."""
+    return decontamination.find_questions(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
