@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import decontamination, language_id, packing, quality_rules
+from tripflow.llm import decontamination, language_id, packing, private_data, quality_rules
 from tripflow.llm.common import read
 
 
@@ -43,3 +43,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark questions found in documents, re-parameterised ones included."""
     return decontamination.find_questions(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data, by form and by learned context."""
+    return private_data.private_spans(read(spark, folder, "documents")).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("by_form", 256).alias("base_sha256"), "spans", "n_secret"
+    )
