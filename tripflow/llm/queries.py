@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import decontamination, language_id, packing, private_data, quality_rules
+from tripflow.llm import decontamination, language_id, license_scan, packing, private_data, quality_rules
 from tripflow.llm.common import read
 
 
@@ -50,3 +50,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return private_data.private_spans(read(spark, folder, "documents")).select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("by_form", 256).alias("base_sha256"), "spans", "n_secret"
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with the share of each notice that is there."""
+    return license_scan.find_notices(read(spark, folder, "documents"))
