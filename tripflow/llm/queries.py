@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import decontamination, language_id, license_scan, packing, private_data, quality_rules
+from tripflow.llm import decontamination, language_id, license_scan, packing, pitman_yor, private_data, quality_rules
 from tripflow.llm.common import read
 
 
@@ -55,3 +55,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents, with the share of each notice that is there."""
     return license_scan.find_notices(read(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document's text; a tenth of them is held out from learning."""
+    scored = pitman_yor.score_texts(read(spark, folder, "documents"), doc_remainder(10) != 0)
+    return scored.select(
+        "doc_id", (doc_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
