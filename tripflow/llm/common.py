@@ -95,3 +95,45 @@ def text_chunks(keys: pa.Array, texts: pa.Array, most: int = 200_000) -> Iterato
                 of, found, firsts = [], [], []
     if found:
         yield of, found, np.array(firsts)
+
+
+def map_groups(df: DataFrame, keys: list[str], function: Callable[[dict[str, list]], dict], schema: str) -> DataFrame:
+    """Apply ``function`` to the columns (as lists) of each group of rows with equal ``keys``.
+
+    Unlike a grouped pandas function this costs little per group, so it suits many small groups.
+    The caller bounds the groups' size.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    target = to_arrow_schema(StructType.fromDDL(schema))
+    columns = df.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made: dict[str, list] = {field.name: [] for field in target}
+        current, rows = None, []
+
+        def finish() -> None:
+            for name, values in function(dict(zip(columns, map(list, zip(*rows))))).items():
+                made[name].extend(values)
+
+        def flush() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array(made[field.name], field.type) for field in target], schema=target)
+            for values in made.values():
+                values.clear()
+            return batch
+
+        for batch in batches:
+            of = [batch.column(key).to_pylist() for key in keys]
+            for key, row in zip(zip(*of), zip(*(column.to_pylist() for column in batch.columns))):
+                if key != current and rows:
+                    finish()
+                    rows = []
+                current = key
+                rows.append(row)
+            yield flush()
+        if rows:
+            finish()
+        yield flush()
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)

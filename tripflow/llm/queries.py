@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import decontamination, language_id, license_scan, packing, pitman_yor, private_data, quality_rules
+from tripflow.llm import decontamination, jaccard_join, language_id, license_scan, packing, pitman_yor, private_data, quality_rules
 from tripflow.llm.common import read
 
 
@@ -63,3 +63,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (doc_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of similar documents that each document belongs to, and its number of links."""
+    return jaccard_join.similar_documents(read(spark, folder, "documents"))
