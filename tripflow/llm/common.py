@@ -7,9 +7,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.session import new_run_dir
 
+FILTER_BITS = 23
 SPACE = " \t\n\v\f\r"
 
 
@@ -137,3 +139,21 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[dict[str, lis
         yield flush()
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
+def hash_filter(df: DataFrame, column: str) -> np.ndarray:
+    """A bit for each value of the first bits of a 64-bit hash; its size is fixed, however many rows there are."""
+    cell = F.shiftrightunsigned(column, 64 - FILTER_BITS) + 1
+    parts = df.groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS) + 32768, bool)
+    for row in parts.collect():
+        found = np.unpackbits(np.frombuffer(bytes(row["bits"]), np.uint8), bitorder="little")
+        at = (row["part"] - 1) * 32768
+        bits[at : at + len(found)] = found
+    return np.packbits(bits)
+
+
+def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each unsigned hash may be among those the filter was made of; never false for one that is."""
+    cells = hashes >> np.uint64(64 - FILTER_BITS)
+    return (bits[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8)) & 1 > 0

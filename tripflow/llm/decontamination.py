@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import WordCodes, map_batches, stored, text_chunks, window_hashes, words
+from tripflow.llm.common import WordCodes, hash_filter, in_filter, map_batches, stored, text_chunks, window_hashes, words
 
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?")
 UNITS = frozenset(
@@ -32,7 +32,6 @@ EDGES = ".,;:!?\"'()[]{}<>*_#&|…«»“”‘’-"
 # The low three bits of a word's code: whether it ends a sentence, and its slot type.
 ENDS, SLOTS = np.uint64(1), np.uint64(6)
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 2, 4, 6
-FILTER_BITS = 23
 
 
 def word_code(word: bytes) -> int:
@@ -113,25 +112,12 @@ def question_windows(benchmark: DataFrame, size: int) -> DataFrame:
     return stored(map_batches(rows, scan, f"item_id long, {WINDOWS}, n_words long, size int"), "benchmark-windows")
 
 
-def hash_filter(windows: DataFrame) -> np.ndarray:
-    """A bit for each value of the first bits of a hash; its size is fixed, whatever the benchmark's."""
-    cell = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
-    parts = windows.groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
-    bits = np.zeros((1 << FILTER_BITS) + 32768, bool)
-    for row in parts.collect():
-        found = np.unpackbits(np.frombuffer(bytes(row.bits), np.uint8), bitorder="little")
-        at = (row.part - 1) * 32768
-        bits[at : at + len(found)] = found
-    return np.packbits(bits)
-
-
 def matches(bits: np.ndarray, sizes: list[int], keys: list, found: list[bytes], firsts: np.ndarray) -> list[tuple]:
     """Rows of the runs that pass the filter, in several texts whose words are in ``found``."""
     if not found or not sizes:
         return []
     hashes, positions, of_size, slots = template_windows(found, sizes, firsts)
-    cells = hashes >> np.uint64(64 - FILTER_BITS)
-    passed = np.flatnonzero((bits[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8)) & 1)
+    passed = np.flatnonzero(in_filter(bits, hashes))
     made = []
     for i in passed:
         at, size = positions[i], of_size[i]
@@ -149,7 +135,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
     """
     windows = question_windows(benchmark, size)
     sizes = sorted(row["size"] for row in windows.select("size").distinct().collect())
-    held = docs.sparkSession.sparkContext.broadcast(hash_filter(windows))
+    held = docs.sparkSession.sparkContext.broadcast(hash_filter(windows, "hash"))
 
     def scan(batch: pa.RecordBatch) -> dict:
         made = []

@@ -12,12 +12,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import WordCodes, map_batches, map_groups, stored, text_chunks, window_hashes
+from tripflow.llm.common import WordCodes, hash_filter, in_filter, map_batches, map_groups, stored, text_chunks, window_hashes
 from tripflow.llm.components import components
 
 TOKENS = 128
@@ -137,10 +138,20 @@ def close_groups(columns: dict[str, list], least: float) -> dict:
     return edges
 
 
-def proposed_groups(sets: DataFrame, similarity: float, most: int = 5000) -> DataFrame:
+def among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose set_key is not in ``keys``, so that a join need not move them."""
+    held = rows.sparkSession.sparkContext.broadcast(hash_filter(keys, column))
+
+    @F.pandas_udf("boolean")
+    def may_be(values: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(held.value, values.to_numpy().view(np.uint64)))
+
+    return rows.where(may_be("set_key"))
+
+
+def proposed_groups(scanned: DataFrame, similarity: float, most: int = 5000) -> DataFrame:
     """node and component of sets that may have a similar one."""
-    signatures = sets.select("set_key", "signature")
-    rows = sets.select("set_key", F.explode("paths").alias("path"))
+    rows = scanned.select("set_key", F.explode("paths").alias("path")).distinct()
     done = []
 
     def split(batch: pa.RecordBatch) -> list[dict]:
@@ -148,6 +159,9 @@ def proposed_groups(sets: DataFrame, similarity: float, most: int = 5000) -> Dat
         found = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, TOKENS)
         return [{"set_key": batch.column("set_key").take(pa.array(taken)), "path": new.view(np.int64)} for taken, new in branch(paths, found)]
 
+    def signatures_of(members: DataFrame) -> DataFrame:
+        return among(scanned.select("set_key", "signature"), members, "set_key").dropDuplicates(["set_key"])
+
     for depth in range(FIRST_DEPTH, MOST_DEPTH + 1):
         # Buckets with the same members are one; those with a single member are done.
         members = F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("members")
@@ -160,12 +174,14 @@ def proposed_groups(sets: DataFrame, similarity: float, most: int = 5000) -> Dat
         large = sizes.where(F.col("n") > most)
         if large.isEmpty():
             break
-        again = rows.join(large, "path").join(signatures, "set_key").select("set_key", "path", "signature")
+        again = stored(rows.join(large, "path").select("set_key", "path"), "large-buckets")
+        again = again.join(signatures_of(again), "set_key").select("set_key", "path", "signature")
         rows = stored(map_batches(again, split, "set_key long, path long").distinct(), "paths")
     buckets = done[0]
     for other in done[1:]:
         buckets = buckets.unionByName(other)
-    compared = in_block_pairs(buckets.join(signatures, "set_key"), "path", F.col("n"), most)
+    buckets = stored(buckets, "bucket-members")
+    compared = in_block_pairs(buckets.join(signatures_of(buckets), "set_key"), "path", F.col("n"), most)
     # Four standard errors of the agreement of two signatures below the threshold
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / TOKENS)
     return components(map_groups(compared.drop("n"), ["path", "i", "j"], lambda group: close_groups(group, least), "a long, b long"))
@@ -242,13 +258,13 @@ def similar_documents(
     """
     scanned = shingled(docs, size, runs_for(recall, similarity))
     copies = stored(scanned.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "shingle-sets")
-    of_first = copies.select(F.col("set_key").alias("of_key"), "first", "copies")
-    distinct = scanned.join(of_first, (F.col("set_key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("first")))
-    groups = stored(proposed_groups(distinct, similarity), "proposed")
+    groups = stored(proposed_groups(scanned, similarity), "proposed")
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = distinct.join(groups.join(sizes, "component"), F.col("set_key") == F.col("node")).select(
-        "component", "n", "set_key", "copies", "shingles"
-    ).dropDuplicates(["set_key"])
+    members = (
+        among(scanned.select("set_key", "shingles"), groups, "node").dropDuplicates(["set_key"])
+        .join(groups.join(sizes, "component").withColumnRenamed("node", "set_key"), "set_key")
+        .join(copies.select("set_key", "copies"), "set_key")
+    )
     pairs = in_block_pairs(members, "component", F.col("n"), block).drop("n")
     links = stored(
         map_groups(pairs, ["component", "i", "j"], lambda group: exact_links(group, similarity), "a long, b long, links long"), "links"
