@@ -57,7 +57,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dic
 class WordCodes(dict):
     """64-bit codes of words, computed once per word and process by ``code``; ``most`` bounds the words kept."""
 
-    def __init__(self, code: Callable[[bytes], int], most: int = 500_000):
+    def __init__(self, code: Callable[[bytes], int], most: int = 150_000):
         super().__init__()
         self.code, self.most = code, most
 

@@ -32,7 +32,7 @@ class WordEncoder:
     and kept; ``most`` bounds the words kept at a time.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -52,18 +52,19 @@ def measure_text(text: str | None) -> tuple[int, int, int, int, int, int]:
     )
 
 
-@F.pandas_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
-def measure(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([measure_text(text) for text in texts], columns=COUNTS)
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+def measure(texts: pa.Array) -> pa.Array:
+    made = zip(*(measure_text(text.as_py()) for text in texts)) if len(texts) else [[]] * len(COUNTS)
+    return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in made], COUNTS)
 
 
 def _shares(counts: str) -> dict[str, Column]:
     count = lambda name: F.col(f"{counts}.{name}")
     return {
-        "symbol_share": count("n_symbols") / count("word_chars"),
-        "repeated_lines": count("n_dup_lines") / count("n_lines"),
-        "repeated_wording": count("n_repeat_words") / count("n_words"),
-        "word_length": count("word_chars") / count("n_words"),
+        "symbol_share": F.try_divide(count("n_symbols"), count("word_chars")),
+        "repeated_lines": F.try_divide(count("n_dup_lines"), count("n_lines")),
+        "repeated_wording": F.try_divide(count("n_repeat_words"), count("n_words")),
+        "word_length": F.try_divide(count("word_chars"), count("n_words")),
     }
 
 
