@@ -17,23 +17,36 @@ from tripflow.llm.quality_rules import keep_good
 from tripflow.llm.queries import vocabulary
 
 
+# Documents are long, so fewer of them than by default go to a Python worker at a time.
+ROWS_PER_BATCH = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _bound_batches(spark)
     return keep_good(docs)
 
 
 def similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _bound_batches(spark)
     return keep_one_of_each(docs)
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _bound_batches(spark)
     return drop_contaminated(docs, read(spark, folder, "benchmark"))
 
 
 def private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _bound_batches(spark)
     return mask_private_data(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    _bound_batches(spark)
     return pack(docs, vocabulary("word_bpe_49k.json"))
 
 
