@@ -23,13 +23,14 @@ from tripflow.streaming.status_stream import StatusTables, current_dashboard, cu
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
 
 
-def drop_files(folder: str, name: str, frames, start: int) -> None:
-    """Write each pandas frame as its own Parquet file, modification times in order."""
+def drop_files(root: str, name: str, frames, start: int) -> None:
+    """Add each pandas frame as a part file of the table, modification times in order."""
+    folder = os.path.join(root, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
     schema = pa.schema([(f.name, ARROW_TYPES[f.dataType.simpleString()]) for f in TABLE_SCHEMAS[name].fields])
     base = time.time() - 10_000 + start * 10
     for i, frame in enumerate(frames, start):
-        path = os.path.join(folder, f"{name}-{i:05d}.parquet")
+        path = os.path.join(folder, f"part-{i:05d}.parquet")
         pq.write_table(pa.Table.from_pandas(frame, schema=schema, preserve_index=False), path)
         os.utime(path, (base + i * 10, base + i * 10))
 
@@ -54,6 +55,8 @@ def test_stream_ingest_equals_batch_load_across_restart(spark, data_dir, tmp_pat
     write_groups(trip_groups_daily(analytic_trips(t.stored_trips)), groups)
 
     half = len(frames) // 2
+    # Part files that wait together are in no particular order
+    frames[:half], frames[half:] = frames[:half][::-1], frames[half:][::-1]
     drop_files(landing, "landed_files", frames[:half], 0)
     start_ingest_stream(spark, stream_table(spark, landing, "landed_files"), t.landed_trips, paths,
                         f"{run}/checkpoint", groups).awaitTermination()

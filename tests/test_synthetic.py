@@ -24,5 +24,5 @@ def test_rows_are_valid_and_inside_their_city_box(spark):
             lon, lat = map(float, text[len("POINT ("):-1].split())
             assert lo0 <= lon <= lo1 and la0 <= lat <= la1
         assert r.datasource in DATASOURCES
-        assert "2018-05-01 00:00:00" <= r.datetime <= "2018-08-29 00:00:00"
+        assert "2024-01-08 00:00:00" <= r.datetime <= "2024-04-07 00:00:00"
     assert files.count() == 3 and records.select("file_id", "line_no").distinct().count() == 3000

@@ -4,7 +4,6 @@ from tripflow.functions.fingerprint import trip_fingerprint
 from tripflow.functions.geohash import with_geohash6
 from tripflow.functions.points import (
     in_range,
-    point_parts,
     with_double_text,
     with_export_point_text,
     with_point_parts,
@@ -19,7 +18,6 @@ __all__ = [
     "is_blank",
     "last_line",
     "parse_trip_time",
-    "point_parts",
     "strip_ws",
     "time_bucket",
     "trip_fingerprint",

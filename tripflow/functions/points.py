@@ -24,15 +24,6 @@ _STORED_NUMBER = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)"
 STORED_POINT_PATTERN = rf"^POINT \({_STORED_NUMBER} {_STORED_NUMBER}\)\z"
 
 
-def point_parts(text: Column) -> tuple[Column, Column]:
-    """(lon, lat) as doubles from an already trimmed point text, else nulls."""
-    ok = text.rlike(POINT_PATTERN)
-    numbers = F.split(F.substr(text, F.lit(8), F.length(text) - 8), " ")
-    lon = F.when(ok, F.get(numbers, 0).try_cast("double"))
-    lat = F.when(ok, F.get(numbers, 1).try_cast("double"))
-    return lon, lat
-
-
 def with_points_parts(
     df: DataFrame, points: dict[str, tuple[str, str]], pattern: str = POINT_PATTERN
 ) -> DataFrame:

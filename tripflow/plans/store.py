@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.enrich import with_calendar, with_cells, with_coordinates, with_stored_fingerprint
-from tripflow.schemas import INGESTION_JOBS, JOB_EVENTS, TRIPS
+from tripflow.schemas import JOB_EVENTS, TRIPS
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -60,8 +60,3 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     path = f"{table_dir.rstrip('/')}/version={version:06d}"
     df.write.mode("errorifexists").parquet(path)
     return path
-
-
-def read_jobs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INGESTION_JOBS).parquet(path)
-

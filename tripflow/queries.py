@@ -93,21 +93,27 @@ def trip_groups_weekly(spark: SparkSession, folder: str, region: str | None = RE
     )
 
 
-def top_trip_groups(spark: SparkSession, folder: str, limit: int = A.DEFAULT_GROUP_LIMIT) -> DataFrame:
-    return A.top_trip_groups(_trips(spark, folder), limit=limit)
+def top_trip_groups(spark: SparkSession, folder: str, limit: int = A.DEFAULT_GROUP_LIMIT, region: str | None = None,
+                    time_bucket: str | None = None, start_date=None, end_date=None) -> DataFrame:
+    return A.top_trip_groups(
+        _trips(spark, folder), limit=limit, region=region, time_bucket=time_bucket, start_date=start_date, end_date=end_date
+    )
 
 
-def weekly_trip_counts(spark: SparkSession, folder: str, region: str = REGION) -> DataFrame:
-    return A.weekly_trip_counts(_trips(spark, folder), region=region).orderBy("week_start")
+def weekly_trip_counts(spark: SparkSession, folder: str, region: str = REGION, start_date=None, end_date=None) -> DataFrame:
+    counts = A.weekly_trip_counts(_trips(spark, folder), region=region, start_date=start_date, end_date=end_date)
+    return counts.orderBy("week_start")
 
 
-def weekly_average_region(spark: SparkSession, folder: str, region: str = REGION) -> DataFrame:
-    return A.weekly_average(_trips(spark, folder), region=region)
+def weekly_average_region(spark: SparkSession, folder: str, region: str = REGION, start_date=None, end_date=None) -> DataFrame:
+    return A.weekly_average(_trips(spark, folder), region=region, start_date=start_date, end_date=end_date)
 
 
-def weekly_average_bbox(spark: SparkSession, folder: str, box: tuple[float, float, float, float] = BOX) -> DataFrame:
+def weekly_average_bbox(spark: SparkSession, folder: str, box: tuple[float, float, float, float] = BOX,
+                        start_date=None, end_date=None) -> DataFrame:
     min_lon, min_lat, max_lon, max_lat = box
-    return A.weekly_average(_trips(spark, folder), min_lon=min_lon, min_lat=min_lat, max_lon=max_lon, max_lat=max_lat)
+    return A.weekly_average(_trips(spark, folder), min_lon=min_lon, min_lat=min_lat, max_lon=max_lon, max_lat=max_lat,
+                            start_date=start_date, end_date=end_date)
 
 
 def weekly_average_all_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,7 +446,7 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = new_run_dir(spark, "csv_roundtrip")
     write_trip_csv(export_rows(t.stored_trips), f"{run}/export")
-    records = read_trip_csv(spark, f"{run}/export").select(
+    records = read_trip_csv(spark, f"{run}/export", multiline=True).select(
         F.lit(0).cast("bigint").alias("file_id"),
         (F.monotonically_increasing_id() + 2).alias("line_no"),
         "region",

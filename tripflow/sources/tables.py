@@ -20,32 +20,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str):
-    """A table read as a stream: new ``<name>*.parquet`` files in the folder arrive as new rows."""
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
-
-
-# Tables whose records carry per-record text work (parsing, hashing, cells).
-_RECORD_TABLES = {"landed_trips", "stored_trips"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it comes from fewer files than slots.
-
-    A large table has many files and already scans as many tasks, so this is a
-    no-op there; a table held in one small file would otherwise put all
-    per-record work in one task.  The file list is metadata the driver already
-    has; nothing is planned or run to decide.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < slots:
-        return df.repartition(slots)
-    return df
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table read as a stream: all files waiting in it are one micro-batch, later ones arrive as new rows."""
+    # A file stream takes a folder or a pattern; this pattern also fits a table that is a single file.
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 class Tables:
@@ -58,5 +36,4 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
-        table = read_table(self.spark, self.folder, name)
-        return spread(table) if name in _RECORD_TABLES else table
+        return read_table(self.spark, self.folder, name)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,7 +77,9 @@ def daily_throughput(snapshot: DataFrame) -> DataFrame:
 def _latest_version(spark: SparkSession, tables: StatusTables, before: int | None = None) -> int | None:
     try:
         commits = spark.read.schema(COMMITS_SCHEMA).parquet(tables.commits)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         commits = commits.where(F.col("version") < before)
