@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import new_run_dir
@@ -157,3 +158,17 @@ def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each unsigned hash may be among those the filter was made of; never false for one that is."""
     cells = hashes >> np.uint64(64 - FILTER_BITS)
     return (bits[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8)) & 1 > 0
+
+
+def may_be_in(keys: DataFrame, column: str) -> Callable[[Column], Column]:
+    """A test for 64-bit hashes: true for all in ``column`` of ``keys`` and for few others.
+
+    Rows that fail it need not be moved by a join with ``keys``.
+    """
+    held = keys.sparkSession.sparkContext.broadcast(hash_filter(keys, column))
+
+    @F.pandas_udf("boolean")
+    def test(values: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(held.value, values.to_numpy().astype(np.int64).view(np.uint64)))
+
+    return test

@@ -12,13 +12,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import WordCodes, hash_filter, in_filter, map_batches, map_groups, stored, text_chunks, window_hashes
+from tripflow.llm.common import WordCodes, map_batches, map_groups, may_be_in, stored, text_chunks, window_hashes
 from tripflow.llm.components import components
 
 TOKENS = 128
@@ -138,17 +137,6 @@ def close_groups(columns: dict[str, list], least: float) -> dict:
     return edges
 
 
-def among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """``rows`` without most of those whose set_key is not in ``keys``, so that a join need not move them."""
-    held = rows.sparkSession.sparkContext.broadcast(hash_filter(keys, column))
-
-    @F.pandas_udf("boolean")
-    def may_be(values: pd.Series) -> pd.Series:
-        return pd.Series(in_filter(held.value, values.to_numpy().view(np.uint64)))
-
-    return rows.where(may_be("set_key"))
-
-
 def proposed_groups(scanned: DataFrame, similarity: float, most: int = 5000) -> DataFrame:
     """node and component of sets that may have a similar one."""
     rows = scanned.select("set_key", F.explode("paths").alias("path")).distinct()
@@ -160,7 +148,7 @@ def proposed_groups(scanned: DataFrame, similarity: float, most: int = 5000) ->
         return [{"set_key": batch.column("set_key").take(pa.array(taken)), "path": new.view(np.int64)} for taken, new in branch(paths, found)]
 
     def signatures_of(members: DataFrame) -> DataFrame:
-        return among(scanned.select("set_key", "signature"), members, "set_key").dropDuplicates(["set_key"])
+        return scanned.where(may_be_in(members, "set_key")("set_key")).select("set_key", "signature").dropDuplicates(["set_key"])
 
     for depth in range(FIRST_DEPTH, MOST_DEPTH + 1):
         # Buckets with the same members are one; those with a single member are done.
@@ -261,7 +249,7 @@ def similar_documents(
     groups = stored(proposed_groups(scanned, similarity), "proposed")
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     members = (
-        among(scanned.select("set_key", "shingles"), groups, "node").dropDuplicates(["set_key"])
+        scanned.where(may_be_in(groups, "node")("set_key")).select("set_key", "shingles").dropDuplicates(["set_key"])
         .join(groups.join(sizes, "component").withColumnRenamed("node", "set_key"), "set_key")
         .join(copies.select("set_key", "copies"), "set_key")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tripflow.llm.common import map_batches, stored
+from tripflow.llm.common import map_batches, may_be_in, stored
 
 FORMS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
@@ -165,8 +165,12 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_of_doc"), F.col("text_key").alias("_of_text"), F.col("spans").alias("_spans")
     )
     found = stored(found.dropDuplicates(["_of_doc", "_of_text"]), "private-spans")
-    own = docs["doc_id"].cast("long").eqNullSafe(F.col("_of_doc")) & (F.xxhash64(docs["text"]) == F.col("_of_text"))
-    masked = docs.join(found, own, "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_masked("text", "_spans")))
+    # Only texts that may have spans are moved by the join
+    likely = may_be_in(found, "_of_text")(F.xxhash64("text"))
+    some = docs.where(likely)
+    own = some["doc_id"].cast("long").eqNullSafe(F.col("_of_doc")) & (F.xxhash64(some["text"]) == F.col("_of_text"))
+    masked = some.join(found, own, "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_masked("text", "_spans")))
+    made = docs.where(~likely).unionByName(masked.select(*docs.columns))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+        made = made.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return made
