@@ -108,3 +108,40 @@ def test_status_stream_equals_batch_snapshot_across_restart(spark, data_dir, tmp
     dash = current_dashboard(spark, tables)
     want_dash = daily_throughput(want)
     assert sorted(map(tuple, dash.collect())) == sorted(map(tuple, want_dash.select(*dash.columns).collect()))
+
+
+@pytest.mark.parametrize("stopped_step", ["later_events", "job_counters", "refresh_groups"])
+def test_replayed_batch_equals_an_undisturbed_one(spark, data_dir, monkeypatch, stopped_step):
+    """A batch that stopped after the append, or before the group refresh, is loaded again."""
+    from tripflow.operators.analytics import trip_groups_daily
+    from tripflow.operators.enrich import analytic_trips
+    from tripflow.plans import load
+    from tripflow.streaming import ingest_stream
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    def state(replay: bool) -> dict[str, list]:
+        run = new_run_dir(spark, "test-replay")
+        paths = LoadPaths(f"{run}/trips", f"{run}/events", f"{run}/rejected", f"{run}/staged", f"{run}/counters")
+        import_stored_trips(t.stored_trips, paths.trips)
+        write_groups(trip_groups_daily(analytic_trips(t.stored_trips)), f"{run}/groups")
+        if replay:
+            with monkeypatch.context() as patched:
+                patched.setattr(ingest_stream if stopped_step == "refresh_groups" else load, stopped_step, stop)
+                with pytest.raises(RuntimeError, match="stopped"):
+                    ingest_stream.load_batch(spark, t.landed_files, t.landed_trips, paths, 0, f"{run}/groups")
+        ingest_stream.load_batch(spark, t.landed_files, t.landed_trips, paths, 0, f"{run}/groups")
+        tables = {
+            "trips": read_trips(spark, paths.trips).select(*TRIP_COLUMNS),
+            "events": read_events(spark, paths.events).drop("event_ts"),
+            "counters": spark.read.parquet(paths.counters).drop("saved_at", "batch"),
+            "groups": spark.read.parquet(f"{run}/groups"),
+        }
+        return {name: sorted(map(tuple, table.collect()), key=repr) for name, table in tables.items()}
+
+    want = state(replay=False)
+    assert sum(row[5] for row in want["events"]) > 0
+    assert state(replay=True) == want

@@ -31,7 +31,7 @@ from tripflow.operators.dedupe import loadable_records, owners
 from tripflow.operators.enrich import with_cells
 from tripflow.operators.records import keep_rows
 from tripflow.operators.running import running_totals
-from tripflow.plans.store import append_events, append_trips, read_events, read_trips
+from tripflow.plans.store import append_events, append_trips, read_events, read_trips, replace_events
 from tripflow.schemas import QUARANTINE, TRIP_FIELDS, TRIPS
 from tripflow.sources.landed import registered_files
 
@@ -93,6 +93,7 @@ def trip_rows(fresh: DataFrame, load_time: dt.datetime) -> DataFrame:
         F.lit(load_time).cast("timestamp_ntz").alias("created_at"),
         "file_id",
         "line_no",
+        "is_stored",
     )
     return with_cells(rows).withColumn("week_start", week_start(c("day_date")))
 
@@ -103,20 +104,31 @@ def first_owners(hashed: DataFrame) -> DataFrame:
 
 
 def unseen_owners(first: DataFrame, trips: DataFrame | None) -> DataFrame:
-    """Owner records whose fingerprint the trips table does not hold.
+    """Owner records whose fingerprint no other job has stored.
+
+    ``is_stored`` marks those that the trips table already holds under the
+    record's own job: an earlier run of the same load appended them before it
+    stopped, so they count as this load's rows but are not appended again.
 
     Only the stored fingerprints of the weeks the batch touches are read: the
     set of weeks is bounded by the calendar (a few thousand at most), so it is
     broadcast, which lets the scan of a week-partitioned table skip the rest
     (dynamic partition pruning).  A fingerprint covers the trip time, so equal
     fingerprints share a week.  ``first`` should be materialised: it is read
-    for the weeks and for the anti-join.
+    for the weeks and for the join.
     """
     if trips is None:
-        return first
+        return first.withColumn("is_stored", F.lit(False))
     weeks = F.broadcast(first.select("week_start").distinct())
-    known = trips.join(weeks, "week_start", "left_semi").select("week_start", "row_hash")
-    return first.join(known, ["week_start", "row_hash"], "left_anti")
+    known = trips.join(weeks, "week_start", "left_semi").select(
+        "week_start", "row_hash", F.col("ingestion_job_id").alias("stored_by"), F.lit(True).alias("is_stored")
+    )
+    return (
+        first.join(known, ["week_start", "row_hash"], "left")
+        .where(F.col("is_stored").isNull() | (F.col("stored_by") == F.col("job_id")))
+        .withColumn("is_stored", F.col("is_stored").isNotNull())
+        .drop("stored_by")
+    )
 
 
 # Columns of a classified record that the later steps of a load read.
@@ -266,7 +278,7 @@ def run_load(
 ) -> LoadResult:
     """Load every admitted file of ``landed_files`` into the trips table at ``paths.trips``.
 
-    With ``overwrite_batch`` the quarantine and staging folders belong to this
+    With ``overwrite_batch`` all folders but the trips table belong to this
     batch alone and are replaced when the batch runs again (stream replays).
     ``prepare_trips``, if given, creates the trips table; it runs while the
     batch is classified.  Independent writes are submitted as concurrent Spark
@@ -275,10 +287,17 @@ def run_load(
     """
     scratch_mode = "overwrite" if overwrite_batch else "errorifexists"
     load_time = load_time or _now()
+
+    def write_events(events: DataFrame, part: str) -> None:
+        if overwrite_batch:
+            replace_events(events, f"{paths.events}/{part}")
+        else:
+            append_events(events, paths.events)
+
     registered = registered_files(landed_files)
     jobs = registered.select("job_id", "file_id", "source_name", "original_filename", "execution_mode")
     with ThreadPoolExecutor(max_workers=3) as pool:
-        pending = [pool.submit(append_events, queued_events(jobs, load_time), paths.events)]
+        pending = [pool.submit(write_events, queued_events(jobs, load_time), "queued")]
         if prepare_trips is not None:
             pending.append(pool.submit(prepare_trips))
 
@@ -301,12 +320,12 @@ def run_load(
     new_path = f"{paths.staged}/new_trips"
     trip_rows(unseen_owners(first, trips), load_time).write.mode(scratch_mode).parquet(new_path)
     staged = spark.read.parquet(new_path)
-    append_trips(staged, paths.trips)
+    append_trips(staged.where(~F.col("is_stored")), paths.trips)
 
     appended = staged.select(*TRIPS.fieldNames())
     counters = job_counters(registered, hashed, appended)
     progress = progress_steps(hashed, staged, registered)
-    append_events(later_events(counters, progress, load_time), paths.events)
+    write_events(later_events(counters, progress, load_time), "loaded")
     if paths.counters is not None:
         saved = counters.withColumn("saved_at", F.lit(load_time).cast("timestamp_ntz"))
         saved.write.mode("overwrite" if overwrite_batch else "append").parquet(paths.counters)

@@ -51,8 +51,14 @@ def append_events(events: DataFrame, path: str) -> None:
     events.select(*JOB_EVENTS.fieldNames()).write.mode("append").parquet(path)
 
 
+def replace_events(events: DataFrame, path: str) -> None:
+    """Write one part of an event log, replacing what an earlier run of the same batch wrote there."""
+    events.select(*JOB_EVENTS.fieldNames()).write.mode("overwrite").parquet(path)
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(JOB_EVENTS).parquet(path)
+    """The events of a log, those in folders per batch included."""
+    return spark.read.schema(JOB_EVENTS).option("recursiveFileLookup", "true").parquet(path)
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
