@@ -17,12 +17,14 @@ from tripflow.llm.quality_rules import keep_good
 from tripflow.llm.queries import vocabulary
 
 
-# Documents are long, so fewer of them than by default go to a Python worker at a time.
+# Documents are long, some very long, so fewer of them than by default go to a Python worker at a time.
 ROWS_PER_BATCH = 1000
+BYTES_PER_BATCH = 4 << 20
 
 
 def _bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
