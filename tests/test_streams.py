@@ -110,7 +110,7 @@ def test_status_stream_equals_batch_snapshot_across_restart(spark, data_dir, tmp
     assert sorted(map(tuple, dash.collect())) == sorted(map(tuple, want_dash.select(*dash.columns).collect()))
 
 
-@pytest.mark.parametrize("stopped_step", ["later_events", "job_counters", "refresh_groups"])
+@pytest.mark.parametrize("stopped_step", ["final_events", "job_counters", "refresh_groups"])
 def test_replayed_batch_equals_an_undisturbed_one(spark, data_dir, monkeypatch, stopped_step):
     """A batch that stopped after the append, or before the group refresh, is loaded again."""
     from tripflow.operators.analytics import trip_groups_daily

@@ -266,3 +266,17 @@ def region_datasource_counts(trips: DataFrame) -> DataFrame:
     """Trips per region and datasource pair."""
     return trips.groupBy("region", "datasource").agg(F.count(F.lit(1)).alias("trip_count"))
 
+
+def cell_traffic(trips: DataFrame) -> DataFrame:
+    """Per map cell and week, the trips that start there and the trips that end there."""
+    one, none = F.lit(1), F.lit(0)
+    ends = F.array(
+        F.struct(F.col("origin_geohash").alias("cell"), one.alias("departs"), none.alias("arrives")),
+        F.struct(F.col("destination_geohash").alias("cell"), none.alias("departs"), one.alias("arrives")),
+    )
+    return (
+        trips.select("week_start", F.inline(ends))
+        .where(F.col("cell").isNotNull())
+        .groupBy("cell", "week_start")
+        .agg(F.sum("departs").alias("departures"), F.sum("arrives").alias("arrivals"))
+    )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.points import with_point_texts, with_points_parts
+from tripflow.functions.text import strip_ws
 from tripflow.operators.enrich import with_stored_fingerprint
 from tripflow.operators.records import parse_records, with_fingerprint
 from tripflow.sources.landed import loadable_files
@@ -65,3 +67,24 @@ def stored_hashes(stored_trips: DataFrame) -> DataFrame:
 def new_trips_only(owner_rows: DataFrame, known_hashes: DataFrame) -> DataFrame:
     """Owners whose fingerprint is not already stored."""
     return owner_rows.join(known_hashes, "row_hash", "left_anti")
+
+
+def renormalised(stored_trips: DataFrame) -> DataFrame:
+    """Stored trips in normalised spelling, each once, with the fingerprint of that spelling.
+
+    Of the rows that become equal the one stored first stays, then the smallest ``trip_id``.
+    Point texts that an upload could not hold stay as they are.
+    """
+    names = stored_trips.columns
+    ends = ["origin", "destination"]
+    parts = {end: (f"_{end}_lon", f"_{end}_lat") for end in ends}
+    trimmed = stored_trips.withColumns(
+        {"region": strip_ws(F.col("region")), "datasource": strip_ws(F.col("datasource"))}
+        | {f"_{end}_sent": strip_ws(F.col(f"{end}_wkt")) for end in ends}
+    )
+    parsed = with_points_parts(trimmed, {f"_{end}_sent": parts[end] for end in ends})
+    spelled = with_point_texts(parsed, {f"_{end}_text": parts[end] for end in ends})
+    spelled = spelled.withColumns({f"{end}_wkt": F.coalesce(f"_{end}_text", f"{end}_wkt") for end in ends})
+    first = F.min(F.struct("created_at", "trip_id", *[n for n in names if n not in ("created_at", "trip_id")]))
+    hashed = with_stored_fingerprint(spelled.select(*names))
+    return hashed.groupBy("row_hash").agg(first.alias("trip")).select("row_hash", "trip.*")

@@ -137,6 +137,47 @@ def stuck_jobs(job_events: DataFrame, idle_after_seconds: int = STUCK_AFTER_SECO
     )
 
 
+def close_stuck_jobs(jobs: DataFrame, job_events: DataFrame, closed_at: dt.datetime) -> DataFrame:
+    """The ledger with its stuck open jobs set to failed; ``closed`` marks them.
+
+    Counters are kept (widened to 64 bits), as the trips that such a job stored stay.
+    """
+    stuck = stuck_jobs(job_events).select("job_id", F.col("updated_at").alias("_last_change"))
+    closed, now = F.col("closed"), F.lit(closed_at).cast("timestamp_ntz")
+    reason = F.concat(
+        F.lit("Closed as its load broke off: still '"), F.col("status"),
+        F.lit("', with no status change since "), F.col("_last_change").cast("string"),
+    )
+    marked = jobs.join(stuck, "job_id", "left").withColumn(
+        "closed", F.coalesce(F.col("_last_change").isNotNull() & F.col("status").isin(ACTIVE), F.lit(False))
+    )
+    changed = {
+        "error_message": F.when(closed, reason).otherwise(F.col("error_message")),
+        "status": F.when(closed, F.lit("failed")).otherwise(F.col("status")),
+        "finished_at": F.when(closed, now).otherwise(F.col("finished_at")),
+        "updated_at": F.when(closed, now).otherwise(F.col("updated_at")),
+    }
+    counters = {name: F.col(name).cast("bigint") for name in ("rows_total", "rows_processed", "rows_failed")}
+    return marked.withColumns(changed | counters).drop("_last_change")
+
+
+def closing_events(closed: DataFrame, job_events: DataFrame, closed_at: dt.datetime) -> DataFrame:
+    """One ``failed`` event per closed job, placed after the job's last event."""
+    last = job_events.groupBy("job_id").agg(F.max("seq").alias("_last_seq"))
+    return closed.join(last, "job_id").select(
+        F.xxhash64("job_id", F.col("_last_seq") + 1).alias("event_id"),
+        "job_id",
+        (F.col("_last_seq") + 1).alias("seq"),
+        F.lit("failed").alias("event"),
+        "status",
+        "rows_total",
+        "rows_processed",
+        "rows_failed",
+        "error_message",
+        F.lit(closed_at).cast("timestamp_ntz").alias("event_ts"),
+    )
+
+
 def with_backfilled_mode(jobs: DataFrame) -> DataFrame:
     """Job rows with ``execution_mode`` set to 'local' where it was never recorded."""
     if "execution_mode" not in jobs.columns:

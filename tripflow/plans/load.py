@@ -9,7 +9,10 @@ Steps, all as Spark jobs over the landed tables:
    already stored (reading only the stored fingerprints of the weeks the load
    touches), and append the rest to the trips table by ``week_start``;
 5. count per job what was read, rejected and newly stored, save the counters, publish
-   ``processing``, progress (local mode) and terminal events.
+   progress (local mode) and terminal events.
+
+``processing`` is published before the records are read.  When a step throws, the
+load's open jobs are published as ``failed`` with the end of the error.
 
 Counters of newly stored rows come from the rows written, never from
 re-running the plan, because the plan reads the table it appends to.  Only
@@ -37,6 +40,7 @@ from tripflow.sources.landed import registered_files
 
 PROGRESS_EVERY = 500
 TERMINAL_EVENTS = ["completed", "failed"]
+MAX_ERROR_CHARS = 4000
 
 
 def derived_job_id(job_id: Column, salt: str) -> Column:
@@ -236,10 +240,19 @@ def queued_events(jobs: DataFrame, ts: dt.datetime) -> DataFrame:
     return jobs.select(*_event(F.col("job_id"), F.lit(1), "queued", "queued", zero, F.lit(None), ts))
 
 
-def later_events(counters: DataFrame, progress: DataFrame, ts: dt.datetime) -> DataFrame:
-    """``processing``, progress and terminal events per job (sequence 2 onwards)."""
+def processing_events(jobs: DataFrame, ts: dt.datetime) -> DataFrame:
     zero = [F.lit(0)] * 3
-    processing = counters.select(*_event(F.col("job_id"), F.lit(2), "processing", "processing", zero, F.lit(None), ts))
+    return jobs.select(*_event(F.col("job_id"), F.lit(2), "processing", "processing", zero, F.lit(None), ts))
+
+
+def broken_off_events(jobs: DataFrame, error: str, ts: dt.datetime) -> DataFrame:
+    """A ``failed`` event per job of a load that threw, with the last part of the error."""
+    zero, text = [F.lit(0)] * 3, F.lit(error[-MAX_ERROR_CHARS:])
+    return jobs.select(*_event(F.col("job_id"), F.lit(3), "failed", "failed", zero, text, ts))
+
+
+def final_events(counters: DataFrame, progress: DataFrame, ts: dt.datetime) -> DataFrame:
+    """Progress and terminal events per job (sequence 3 onwards)."""
     steps = progress.select(
         *_event(
             F.col("job_id"),
@@ -263,7 +276,7 @@ def later_events(counters: DataFrame, progress: DataFrame, ts: dt.datetime) -> D
             ts,
         )
     )
-    return processing.unionByName(steps).unionByName(last)
+    return steps.unionByName(last)
 
 
 def run_load(
@@ -296,36 +309,41 @@ def run_load(
 
     registered = registered_files(landed_files)
     jobs = registered.select("job_id", "file_id", "source_name", "original_filename", "execution_mode")
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        pending = [pool.submit(write_events, queued_events(jobs, load_time), "queued")]
-        if prepare_trips is not None:
-            pending.append(pool.submit(prepare_trips))
-
-        # The classified batch is written once; every later step reads it, so each
-        # record is parsed once and a lost executor costs a re-read, not a re-parse.
-        records_path = f"{paths.staged}/records"
-        classified = loadable_records(landed_files, landed_trips).select(*STAGED_RECORD_COLUMNS)
-        classified.write.mode(scratch_mode).parquet(records_path)
-        hashed = spark.read.parquet(records_path)
-        rejects = quarantine(hashed).write.mode("overwrite" if overwrite_batch else "append")
-        pending.append(pool.submit(rejects.parquet, paths.rejected))
-
-        owners_path = f"{paths.staged}/owners"
-        first_owners(hashed).write.mode(scratch_mode).parquet(owners_path)
-        first = spark.read.parquet(owners_path)
-        for job in pending:
-            job.result()
-
-    trips = read_trips(spark, paths.trips) if trips_exist else None
-    new_path = f"{paths.staged}/new_trips"
-    trip_rows(unseen_owners(first, trips), load_time).write.mode(scratch_mode).parquet(new_path)
-    staged = spark.read.parquet(new_path)
-    append_trips(staged.where(~F.col("is_stored")), paths.trips)
-
-    appended = staged.select(*TRIPS.fieldNames())
-    counters = job_counters(registered, hashed, appended)
-    progress = progress_steps(hashed, staged, registered)
-    write_events(later_events(counters, progress, load_time), "loaded")
+    write_events(queued_events(jobs, load_time).unionByName(processing_events(jobs, _now())), "started")
+    try:
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            pending = []
+            if prepare_trips is not None:
+                pending.append(pool.submit(prepare_trips))
+
+            # The classified batch is written once; every later step reads it, so each
+            # record is parsed once and a lost executor costs a re-read, not a re-parse.
+            records_path = f"{paths.staged}/records"
+            classified = loadable_records(landed_files, landed_trips).select(*STAGED_RECORD_COLUMNS)
+            classified.write.mode(scratch_mode).parquet(records_path)
+            hashed = spark.read.parquet(records_path)
+            rejects = quarantine(hashed).write.mode("overwrite" if overwrite_batch else "append")
+            pending.append(pool.submit(rejects.parquet, paths.rejected))
+
+            owners_path = f"{paths.staged}/owners"
+            first_owners(hashed).write.mode(scratch_mode).parquet(owners_path)
+            first = spark.read.parquet(owners_path)
+            for job in pending:
+                job.result()
+
+        trips = read_trips(spark, paths.trips) if trips_exist else None
+        new_path = f"{paths.staged}/new_trips"
+        trip_rows(unseen_owners(first, trips), load_time).write.mode(scratch_mode).parquet(new_path)
+        staged = spark.read.parquet(new_path)
+        append_trips(staged.where(~F.col("is_stored")), paths.trips)
+
+        appended = staged.select(*TRIPS.fieldNames())
+        counters = job_counters(registered, hashed, appended)
+        progress = progress_steps(hashed, staged, registered)
+        write_events(final_events(counters, progress, _now()), "ended")
+    except Exception as error:
+        write_events(broken_off_events(jobs, str(error), _now()), "ended")
+        raise
     if paths.counters is not None:
         saved = counters.withColumn("saved_at", F.lit(load_time).cast("timestamp_ntz"))
         saved.write.mode("overwrite" if overwrite_batch else "append").parquet(paths.counters)

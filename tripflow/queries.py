@@ -27,9 +27,10 @@ from tripflow.plans import maintenance as M
 from tripflow.plans.load import (
     LoadPaths,
     derived_job_id,
+    final_events,
     first_owners,
     job_counters,
-    later_events,
+    processing_events,
     progress_steps,
     quarantine,
     queued_events,
@@ -82,6 +83,10 @@ def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
+def cell_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return A.cell_traffic(_trips(spark, folder))
+
+
 def trip_groups_daily(spark: SparkSession, folder: str) -> DataFrame:
     return A.trip_groups_daily(_trips(spark, folder))
 
@@ -263,6 +268,15 @@ def raw_weekly_average(spark: SparkSession, folder: str, region: str = REGION) -
     return A.weekly_average_row(weekly, "region", region)
 
 
+def trips_renormalise(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a trips table that holds each trip once, in normalised spelling; its base columns."""
+    path = f"{new_run_dir(spark, 'trips_renormalise')}/trips/version=000001"
+    M.write_week_layout(E.analytic_trips(D.renormalised(Tables(spark, folder).stored_trips)), path)
+    return spark.read.parquet(path).select(
+        "trip_id", "row_hash", "region", "origin_wkt", "destination_wkt", "trip_ts", "datasource", "ingestion_job_id", "created_at"
+    )
+
+
 # ---------------------------------------------------------------- loads
 
 
@@ -342,7 +356,8 @@ def load_job_events(spark: SparkSession, folder: str) -> DataFrame:
     now = dt.datetime.now().replace(microsecond=0)
     jobs = registered.select("job_id", "file_id", "source_name", "original_filename", "execution_mode")
     path = f"{new_run_dir(spark, 'load_job_events')}/job_events"
-    append_events(queued_events(jobs, now).unionByName(later_events(counters, progress, now)), path)
+    started = queued_events(jobs, now).unionByName(processing_events(jobs, now))
+    append_events(started.unionByName(final_events(counters, progress, now)), path)
     return read_events(spark, path).select(
         "job_id", "seq", "event", "status", "rows_total", "rows_processed", "rows_failed", "error_message"
     )
@@ -525,6 +540,17 @@ def stuck_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return L.stuck_jobs(Tables(spark, folder).job_events)
 
 
+def close_stuck_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Fail the jobs that a crashed load left open: a new ledger version and one event per closed job."""
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "close_stuck_jobs")
+    now = dt.datetime.now().replace(microsecond=0)
+    path = write_version(L.close_stuck_jobs(t.ingestion_jobs, t.job_events, now), f"{run}/ingestion_jobs", 1)
+    ledger = spark.read.parquet(path)
+    append_events(L.closing_events(ledger.where("closed"), t.job_events, now), f"{run}/job_events")
+    return ledger.select("job_id", "status", "closed", "rows_total", "rows_processed", "rows_failed", "error_message")
+
+
 def failed_jobs_report(spark: SparkSession, folder: str) -> DataFrame:
     return L.failed_jobs_report(Tables(spark, folder).ingestion_jobs)
 
