@@ -32,6 +32,20 @@ def test_notices_are_found_where_they_are(spark):
     assert found == [(1, "Apache-2.0 short", 1), (1, "GPL-3.0 short", 9), (2, "MIT grant", 1)]
 
 
+def test_licences_with_similar_notices_are_told_apart(spark):
+    texts = {
+        "Released under the BSD License.": "BSD", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "Licensed under the MIT License. The License is short.": "MIT", "Released under the ISC License.": "ISC",
+        "Released under the Mozilla Public License 2.0.": "MPL-2.0", "Licensed under the GNU GPL v3.": "GPL-3.0",
+        "Released under the Example License.": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = {r.doc_id: r.notice.split()[0] for r in find_notices(docs).collect()}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())
+
+
 def test_questions_with_other_values_are_found(spark):
     asked = "Alice Smith has 12 apples and gives 5 apples to Bob at noon, then buys 12 more. How many kg does Alice carry home?"
     other = "Now: Carol Jones has 31 apples and gives 7 apples to Dan at noon, then buys 31 more. How many miles does Carol carry home? ok"

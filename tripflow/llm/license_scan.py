@@ -3,12 +3,12 @@
 Words that occur once in a passage and once in a template anchor the alignment;
 the longest increasing run of anchors is kept and the gaps between them are
 aligned in the same way.  The share of template words that align is the notice's
-coverage, so reworded and reflowed notices are found too.
+coverage, so reworded and reflowed notices are found too.  The words that tell a
+licence from others (its name, version and variant) must be there as they are.
 """
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping
@@ -20,27 +20,75 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.common import WordCodes, map_batches, text_chunks
 
-# Notices as their licences word them, by SPDX identifier and form.
+# Notices as their licences word them, by SPDX identifier and form.  Square brackets hold the words that tell the licence.
 NOTICES = {
-    "MIT short": "Released under the MIT License.",
+    "MIT short": "Released under the [MIT License].",
     "MIT grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "documentation files (the \"Software\"), to [deal in the Software] without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
     ),
-    "Apache-2.0 short": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0 short": "Licensed under the [Apache License, Version 2.0].",
     "Apache-2.0 header": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
-    "GPL-3.0 short": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    "CC-BY-NC-4.0 short": "Licensed under [CC BY-NC 4.0].",
+    "CC-BY-4.0 short": "This work is licensed under a [Creative Commons Attribution 4.0] International License.",
+    "BSD grant": (
+        "[Redistribution and use in source and binary forms], with or without modification, are permitted provided that the "
+        "following conditions are met"
     ),
-    "CC-BY-NC-4.0 short": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 short": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "BSD-3-Clause endorsement": (
+        "[Neither the name of] the copyright holder nor the names of its contributors may be used to [endorse or promote products] "
+        "derived from this software without specific prior written permission"
+    ),
+    "ISC grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose [with or without fee] is hereby granted, "
+        "[provided that the above copyright notice] and this permission notice appear in all copies"
+    ),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/"
+    ),
+    "Unlicense grant": "This is free and unencumbered software [released into the public domain].",
+}
+NAMES = {
+    "MIT": ["MIT Licence"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License v2.0", "Apache 2.0 License"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License v2.0"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License, version 1.1"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License v2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License, version 1.0", "Eclipse Public License v1.0"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, version 1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense License"],
 }
+GNU = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]
+for _id, _kind, _version in GNU:
+    _name = f"GNU {_kind}General Public License"
+    NOTICES[f"{_id} short"] = f"This work is licensed under the [{_name}, version {_version}]."
+    NOTICES[f"{_id} header"] = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the [{_name}] as published by "
+        f"the Free Software Foundation, either [version {_version} of the License], or (at your option) any later version."
+    )
+    _numbers = dict.fromkeys([_version, _id.split("-")[1]])
+    NAMES[_id] = [f"{_name}{before}{number}" for number in _numbers for before in (", version ", " v", " ")]
+    NAMES[_id] += [f"GNU {_id.split('-')[0]}{before}{number}" for number in _numbers for before in (" version ", " v", "v", " ")]
+for _code, _kind in {
+    "BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial",
+    "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+        _id = f"CC-{_code}-{_version}"
+        _full = f"This work is licensed under a [Creative Commons Attribution{_kind} {_version}] {_scope} License."
+        NOTICES.setdefault(f"{_id} short" if _id == "CC-BY-4.0" else f"{_id} full", _full)
+        NOTICES.setdefault(f"{_id} code" if _id == "CC-BY-4.0" else f"{_id} short", f"Licensed under [CC {_code} {_version}].")
+NOTICES |= {f"{_id} name {_at}": f"Released under the [{_name}]." for _id, _names in NAMES.items() for _at, _name in enumerate(_names, 1)}
 EDGES = ".,;:!?\"'()[]{}<>*_#&|…«»“”‘’%$"
 
 
@@ -91,28 +139,49 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 
 
 class Template:
-    """A notice and the words of which any passage that covers ``least`` of it has at least one."""
+    """A notice with its telling words; the longest of the first such run is the sign by which passages are found."""
 
     def __init__(self, name: str, text: str, least: float):
         self.name, self.least = name, least
-        self.words = [plain(word) for word in text.encode().split()]
-        spare = len(self.words) - math.ceil(least * len(self.words)) + 1
-        self.signs: dict[str, int] = {}
-        for word, n in sorted(Counter(self.words).items(), key=lambda item: (-len(item[0]), item[0])):
-            if spare > 0:
-                self.signs[word] = self.words.index(word)
-                spare -= n
+        self.words: list[str] = []
+        self.telling: list[tuple[int, int]] = []
+        for word in text.encode().split():
+            if b"[" in word:
+                first = len(self.words)
+            self.words.append(plain(word))
+            if b"]" in word:
+                self.telling.append((first, len(self.words)))
+        if not self.telling:
+            raise ValueError(f"notice {name!r} has no telling words in square brackets")
+        self.place = max(range(*self.telling[0]), key=lambda at: (len(self.words[at]), self.words[at]))
+        self.sign = self.words[self.place]
+
+    def align_around(self, text: list[str], start: int) -> list[tuple[int, int]]:
+        """Matched positions when the first telling words are at ``start``; none where others are missing."""
+        pairs: list[tuple[int, int]] = []
+        a = c = 0
+        for first, end in self.telling:
+            run = self.words[first:end]
+            at = next((i for i in range(a if pairs else start, len(text) - len(run) + 1) if text[i : i + len(run)] == run), None)
+            if at is None:
+                return []
+            pairs += [(a + i, c + j) for i, j in align(text[a:at], self.words[c:first])]
+            pairs += zip(range(at, at + len(run)), range(first, end))
+            a, c = at + len(run), end
+        return pairs + [(a + i, c + j) for i, j in align(text[a:], self.words[c:])]
 
     def passages(self, text: list[bytes], signs: list[int]) -> list[tuple[str, float, int, int]]:
-        """(notice, coverage, first and last word) of passages around words at ``signs``, without overlap."""
+        """(notice, coverage, first and last word) of passages around the sign at ``signs``, without overlap."""
         made, done = [], 0
         slack = len(self.words) // 4 + 1
+        begin, end = self.telling[0]
         for at in signs:
-            place = self.signs.get(plain(text[at]))
-            if place is None or at < done:
+            start = at - self.place + begin
+            if start < done or [plain(word) for word in text[start : start + end - begin]] != self.words[begin:end]:
                 continue
-            first = max(at - place - slack, done)
-            pairs = align([plain(word) for word in text[first : at - place + len(self.words) + slack]], self.words)
+            first = max(at - self.place - slack, done)
+            own = [plain(word) for word in text[first : at - self.place + len(self.words) + slack]]
+            pairs = self.align_around(own, start - first)
             if len(pairs) >= self.least * len(self.words):
                 done = first + pairs[-1][0] + 1
                 made.append((self.name, len(pairs) / len(self.words), first + pairs[0][0], done - 1))
@@ -122,11 +191,11 @@ class Template:
 def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.75) -> DataFrame:
     """Licence notices in documents: doc_id, notice, coverage, first_word and last_word.
 
-    One row per passage; where passages of several notices overlap, the one with most aligned words
+    ``notices`` have the words that must be there unchanged in square brackets.  One row per passage; where passages of several notices overlap, the one with most aligned words
     stays.  Texts without a notice, null texts among them, give no row; repeated rows give theirs each.
     """
     templates = [Template(name, text, least) for name, text in notices.items() if text.split()]
-    signs = frozenset(word for template in templates for word in template.signs)
+    signs = frozenset(template.sign for template in templates)
     names = ("doc_id", "notice", "coverage", "first_word", "last_word")
 
     def scan(batch: pa.RecordBatch) -> dict:
@@ -137,8 +206,10 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: f
             owners = np.searchsorted(firsts, hits, "right") - 1
             for text in np.unique(owners):
                 own = found[firsts[text] : ends[text]]
-                places = (hits[owners == text] - firsts[text]).tolist()
-                passages = [row for template in templates for row in template.passages(own, places)]
+                places: dict[str, list[int]] = {}
+                for at in (hits[owners == text] - firsts[text]).tolist():
+                    places.setdefault(plain(own[at]), []).append(at)
+                passages = [row for template in templates if template.sign in places for row in template.passages(own, places[template.sign])]
                 taken: list[tuple] = []
                 for row in sorted(passages, key=lambda row: (row[2] - row[3], -row[1], row[0])):
                     if all(row[3] < other[2] or row[2] > other[3] for other in taken):
