@@ -57,6 +57,19 @@ def test_questions_with_other_values_are_found(spark):
     assert find_questions(docs, questions.limit(0)).count() == 0 == find_questions(docs.limit(0), questions).count()
 
 
+def test_questions_with_words_more_or_less_are_found(spark):
+    plain = [f"{a}{b}" for a in ("ka", "to", "mi", "ra", "su") for b in ("lo", "ne", "pi", "du", "ba", "fe", "gi", "hu")]
+    named = [*plain[:19], "Alice", "Smith", *plain[19:38]]
+    often = [word for at in range(0, 40, 5) for word in ("Alice", "Smith", *plain[at : at + 5])]
+    copies = [[*plain[:20], "inserted", *plain[20:]], [*named[:19], "Bob", *named[21:]], " ".join(often).replace("Alice Smith", "Bob").split(),
+              [*plain[:20], *plain[30:]][:20]]
+    docs = spark.createDataFrame([(i, "so " + " ".join(copy)) for i, copy in enumerate(copies)], DOCS)
+    questions = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate((plain, named, often))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.covered for r in find_questions(docs, questions).collect()}
+    assert {(0, 0), (1, 1), (2, 2)} <= set(found) and not any(doc_id == 3 for doc_id, _ in found)
+    assert found[0, 0] == 1
+
+
 def test_personal_data_by_form_and_context(spark):
     # Made-up credentials and numbers
     rows = [(i, f"use token = \"{i}abcdef0123456789\" now") for i in range(5)]

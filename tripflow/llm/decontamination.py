@@ -1,15 +1,17 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
-Words become canonical: numbers, names and units turn into typed slots.  Runs of
-canonical words of every question are hashed; documents are scanned for runs in
-a fixed-size filter of those hashes, and the few that pass are joined with the
-questions.  A question counts as found when its runs line up over most of its
-words and each of its slot values stands for one value throughout.
+Words become canonical: numbers, names and units turn into typed slots, and names
+or numbers in a row into one.  Runs of canonical words of every question are hashed;
+documents are scanned for runs in a fixed-size filter of those hashes, and the few
+that pass are joined with the questions.  A question counts as found when its runs
+line up over most of its words, words more or less between them aside, and each of
+its slot values stands for one value throughout.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -52,60 +54,78 @@ def word_code(word: bytes) -> int:
 _codes = WordCodes(word_code)
 
 
-def template_windows(found: list[bytes], sizes: list[int], firsts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, positions, sizes, slot mask of the words) of all runs of each size in the words of several texts.
+class Canonical:
+    """The words of several texts with names or numbers in a row as one slot; ``firsts`` are the positions where texts start.
 
-    ``firsts`` are the positions where texts start; runs may reach over them.
-
-    A capitalised word is a name unless it starts the text or a sentence.  Runs with fewer than half
-    of their words outside slots are hashed with their own values, as their form says too little.
+    A capitalised word is a name unless it starts the text or a sentence.
     """
-    codes = _codes.of(found)
-    kinds = codes & SLOTS
-    starts = np.ones(len(codes), bool)
-    starts[1:] = (codes[:-1] & ENDS) > 0
-    starts[firsts] = True
-    kinds[starts & (kinds == NAME_SLOT)] = 0
-    slots = kinds > 0
-    literal = codes & ~np.uint64(7)
-    general = np.where(slots, kinds, literal)
-    before = np.concatenate([[0], np.cumsum(slots)])
-    hashes, positions, of_size = [], [], []
-    for size in sizes:
-        n = max(len(codes) - size + 1, 0)
-        vague = 2 * (before[size : size + n] - before[:n]) > size
-        hashes.append(np.where(vague, window_hashes(literal, size), window_hashes(general, size)))
-        positions.append(np.arange(n))
-        of_size.append(np.full(n, size))
-    return np.concatenate(hashes), np.concatenate(positions), np.concatenate(of_size), slots
-
-
-def _row(key: int, found: list[bytes], first: int, at: int, size: int, code: np.uint64, slots: np.ndarray) -> tuple:
-    """(key, position in its text, hash, slots with their values) of the run at ``at``."""
-    values = [(int(i), found[at + i].decode().strip(EDGES).lower()) for i in np.flatnonzero(slots[at : at + size])]
-    return key, int(at - first), int(code.view(np.int64)), values
-
-
-WINDOWS = "position long, hash long, slots array<struct<at:int,value:string>>"
+
+    def __init__(self, found: list[bytes], firsts: list[int] | np.ndarray):
+        codes = _codes.of(found)
+        kinds = codes & SLOTS
+        starts = np.ones(len(codes), bool)
+        starts[1:] = (codes[:-1] & ENDS) > 0
+        starts[firsts] = True
+        kinds[starts & (kinds == NAME_SLOT)] = 0
+        alone = starts | (kinds == 0) | (kinds == UNIT_SLOT)
+        alone[1:] |= kinds[1:] != kinds[:-1]
+        self.found = found
+        self.at = np.flatnonzero(alone)  # where each slot or other word starts
+        self.ends = np.append(self.at[1:], len(codes))
+        self.kinds = kinds[self.at]
+        self.literal = codes[self.at] & ~np.uint64(7)
+        for i in np.flatnonzero(self.ends - self.at > 1):
+            self.literal[i] = xxhash.xxh64_intdigest(self.value(i)) & ~7
+        self.firsts = np.searchsorted(self.at, firsts)
+
+    def value(self, i: int) -> str:
+        return " ".join(word.decode().strip(EDGES).lower() for word in self.found[self.at[i] : self.ends[i]])
+
+    def windows(self, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(hashes, positions, sizes) of all runs of each size; runs may reach over the start of a text.
+
+        Runs with fewer than half of their words outside slots are hashed with their own values, as their
+        form says too little.
+        """
+        slots = self.kinds > 0
+        general = np.where(slots, self.kinds, self.literal)
+        before = np.concatenate([[0], np.cumsum(slots)])
+        hashes, positions, of_size = [], [], []
+        for size in sizes:
+            n = max(len(slots) - size + 1, 0)
+            vague = 2 * (before[size : size + n] - before[:n]) > size
+            hashes.append(np.where(vague, window_hashes(self.literal, size), window_hashes(general, size)))
+            positions.append(np.arange(n))
+            of_size.append(np.full(n, size))
+        return np.concatenate(hashes), np.concatenate(positions), np.concatenate(of_size)
+
+    def row(self, key: int, first: int, at: int, size: int, code: np.uint64) -> tuple:
+        """(key, position of each word or slot in its text, hash, slots with their values) of the run at ``at``."""
+        values = [(int(i), self.value(at + i)) for i in np.flatnonzero(self.kinds[at : at + size])]
+        return key, (np.append(self.at[at : at + size], self.ends[at + size - 1]) - first).tolist(), int(code.view(np.int64)), values
+
+
+WINDOWS = "places array<int>, hash long, slots array<struct<at:int,value:string>>"
 
 
 def _as_columns(rows: list[tuple], key: str) -> dict:
     columns = list(zip(*rows)) or [[], [], [], []]
     slots = [[{"at": at, "value": value} for at, value in row] for row in columns[3]]
-    return {key: columns[0], "position": columns[1], "hash": columns[2], "slots": slots}
+    return {key: columns[0], "places": columns[1], "hash": columns[2], "slots": slots}
 
 
 def question_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """Runs of each question: of ``size`` words, or of all its words when it is shorter."""
+    """Runs of each question: of ``size`` words or slots, or of all when it is shorter."""
 
     def scan(batch: pa.RecordBatch) -> dict:
         made = []
         for item, text in zip(*(column.to_pylist() for column in batch.columns)):
             found = words(text)
             if found:
-                own = min(size, len(found))
-                hashes, positions, _, slots = template_windows(found, [own], [0])
-                made += [(*_row(item, found, 0, at, own, code, slots), len(found), own) for code, at in zip(hashes, positions)]
+                text = Canonical(found, [0])
+                own = min(size, len(text.at))
+                hashes, positions, _ = text.windows([own])
+                made += [(*text.row(item, 0, at, own, code), len(found), own) for code, at in zip(hashes, positions)]
         return _as_columns([row[:4] for row in made], "item_id") | {"n_words": [r[4] for r in made], "size": [r[5] for r in made]}
 
     rows = benchmark.select(F.col("item_id").cast("long"), "text")
@@ -116,17 +136,47 @@ def matches(bits: np.ndarray, sizes: list[int], keys: list, found: list[bytes],
     """Rows of the runs that pass the filter, in several texts whose words are in ``found``."""
     if not found or not sizes:
         return []
-    hashes, positions, of_size, slots = template_windows(found, sizes, firsts)
+    texts = Canonical(found, firsts)
+    hashes, positions, of_size = texts.windows(sizes)
     passed = np.flatnonzero(in_filter(bits, hashes))
     made = []
     for i in passed:
         at, size = positions[i], of_size[i]
-        text = np.searchsorted(firsts, at, "right") - 1
-        if text + 1 == len(firsts) or at + size <= firsts[text + 1]:
-            made.append(_row(keys[text], found, firsts[text], at, size, hashes[i], slots))
+        text = np.searchsorted(texts.firsts, at, "right") - 1
+        if text + 1 == len(firsts) or at + size <= texts.firsts[text + 1]:
+            made.append(texts.row(keys[text], firsts[text], at, size, hashes[i]))
     return made
 
 
+def best_place(parts: list[dict], n_words: int) -> tuple[int, int]:
+    """(words covered, first word) of the place that covers most of a question, given its ``parts`` by offset.
+
+    Around each part, those at offsets that differ by up to a quarter of the question add the words that are
+    not covered yet, the largest first, unless a slot value would stand for two values.
+    """
+    offsets = [part["offset"] for part in parts]
+    slack = n_words // 4 + 1
+    best = (0, 0)
+    for part in parts:
+        near = parts[bisect_left(offsets, part["offset"] - slack) : bisect_right(offsets, part["offset"] + slack)]
+        near = sorted(near, key=lambda other: (other is not part, -len(other["covered"]), abs(other["offset"] - part["offset"])))
+        covered: set[int] = set()
+        stands_for: dict[str, str] = {}
+        first = (n_words, 0)
+        for other in near:
+            new = set(other["covered"]) - covered
+            values = [(value["asked"], value["found"]) for value in other["values"] if value["at"] in new]
+            merged = stands_for | dict(values)
+            if new and all(merged[asked] == found for asked, found in [*stands_for.items(), *values]):
+                covered |= new
+                stands_for = merged
+                first = min(first, (min(new), other["offset"]))
+            if not covered or len(covered) == n_words:
+                break
+        best = max(best, (len(covered), -first[1]))
+    return best[0], -best[1]
+
+
 def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 8, least: float = 0.7) -> DataFrame:
     """Questions found in documents: doc_id, item_id, first_word, covered (share of the question's words).
 
@@ -144,26 +194,34 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
         return _as_columns(made, "doc_id")
 
     hits = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), scan, f"doc_id long, {WINDOWS}")
-    asked = windows.select("item_id", "n_words", "size", F.col("position").alias("asked_at"), "hash", F.col("slots").alias("asked"))
-    values = F.zip_with("asked", "slots", lambda a, b: F.struct(a["value"].alias("asked"), b["value"].alias("found")))
-    lined_up = (
+    asked = windows.select("item_id", "n_words", F.col("places").alias("asked_at"), "hash", F.col("slots").alias("asked"))
+    values = F.zip_with("asked", "slots", lambda a, b: F.struct(
+        F.get("asked_at", a["at"]).alias("at"), a["value"].alias("asked"), b["value"].alias("found")
+    ))
+    parts = (
         hits.join(asked, "hash")
-        .groupBy("doc_id", "item_id", (F.col("position") - F.col("asked_at")).alias("first_word"))
+        .groupBy("doc_id", "item_id", (F.get("places", F.lit(0)) - F.get("asked_at", F.lit(0))).alias("offset"))
         .agg(
             F.max("n_words").alias("n_words"),
-            F.array_distinct(F.flatten(F.collect_set(F.sequence("asked_at", F.col("asked_at") + F.col("size") - 1)))).alias("covered"),
+            F.array_distinct(F.flatten(F.collect_set(F.sequence(F.get("asked_at", F.lit(0)), F.element_at("asked_at", -1) - 1)))).alias("covered"),
             F.array_distinct(F.flatten(F.collect_set(values))).alias("values"),
         )
     )
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda pair: pair["asked"])))
-    return (
-        lined_up.where(consistent)
-        .withColumn("covered", F.size("covered") / F.col("n_words"))
-        .where(F.col("covered") >= least)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max_by("first_word", F.struct("covered", -F.col("first_word"))).alias("first_word"), F.max("covered").alias("covered"))
+    # A document has at most one part per word and question
+    places = (
+        parts.groupBy("doc_id", "item_id")
+        .agg(F.max("n_words").alias("n_words"), F.sum(F.size("covered")).alias("most"), F.array_sort(F.collect_list(F.struct("offset", "covered", "values"))).alias("parts"))
+        .where(F.col("most") >= least * F.col("n_words"))
     )
 
+    def choose(batch: pa.RecordBatch) -> dict:
+        sizes = batch.column("n_words").to_pylist()
+        best = [best_place(own.as_py(), n) for own, n in zip(batch.column("parts"), sizes)]
+        return {"doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"), "first_word": [first for _, first in best],
+                "covered": [n / size for (n, _), size in zip(best, sizes)]}
+
+    return map_batches(places, choose, "doc_id long, item_id long, first_word long, covered double").where(F.col("covered") >= least)
+
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no question was found, with all their columns."""
