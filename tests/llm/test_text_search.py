@@ -85,6 +85,13 @@ def test_personal_data_by_form_and_context(spark):
     assert passes_luhn("4111111111111111") and not passes_luhn("4111111111111112")
 
 
+def test_values_without_digits_are_found_in_trusted_contexts(spark):
+    # Made-up credentials
+    rows = [(i, f"password = \"{i}abcdef0123456789\"") for i in range(5)] + [(10, "password = \"correcthorse\""), (11, "colour = \"green\"")]
+    found = {r.doc_id: r.spans for r in private_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[10] == "secret:12:24" and found[11] == ""
+
+
 def test_similar_texts_equal_brute_force(spark):
     rng = random.Random(3)
     word = lambda: f"w{rng.randrange(10**6)}"

@@ -67,14 +67,14 @@ def labelled_values(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
         made.append({
             "start": start, "end": end, "context": match[1].lower() + match[2].replace(" ", ""),
             "value": hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=16).hexdigest(),
-            "seed": by_form or bool(KEY_LIKE.fullmatch(value)), "by_form": by_form, "has_digit": any(map(str.isdigit, value)),
+            "seed": by_form or bool(KEY_LIKE.fullmatch(value)), "by_form": by_form,
         })
     return made
 
 
 SCANNED = (
     "doc_id long, text_key long, n_email long, n_ip long, n_card long, n_phone long, by_form string, "
-    "labelled array<struct<start:long,end:long,context:string,value:string,seed:boolean,by_form:boolean,has_digit:boolean>>"
+    "labelled array<struct<start:long,end:long,context:string,value:string,seed:boolean,by_form:boolean>>"
 )
 
 
@@ -129,7 +129,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     one = scanned.where(F.size("labelled") > 0).select("doc_id", "text_key", F.explode("labelled").alias("one"))
     one = one.select("doc_id", "text_key", "one.*")
     learned = (
-        one.where("has_digit and not by_form")
+        one.where("not by_form")
         .join(trusted_contexts(one), "context")
         .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"))
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("learned"))
