@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import decontamination, jaccard_join, language_id, license_scan, packing, pitman_yor, private_data, quality_rules
+from tripflow.llm import (
+    decontamination, jaccard_join, language_id, license_scan, packing, pitman_yor, private_data, quality_rules, top_search,
+)
 from tripflow.llm.common import read
 
 
@@ -68,3 +70,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The class of similar documents that each document belongs to, and its number of links."""
     return jaccard_join.similar_documents(read(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others, by inner product in steps of 1/1024."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", top_search.whole_vectors(F.col("embedding"), 1024).alias("vector"))
+    return top_search.top_matches(vectors, F.col("vec_id") % 100 == 0)
