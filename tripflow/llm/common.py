@@ -45,6 +45,10 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dic
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from mapped(batches)
+        release_memory()
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = function(batch)
             for columns in [made] if isinstance(made, dict) else made or ():
@@ -56,11 +60,14 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dic
 
 
 class WordCodes(dict):
-    """64-bit codes of words, computed once per word and process by ``code``; ``most`` bounds the words kept."""
+    """64-bit codes of words, computed once per word and task by ``code``; ``most`` bounds the words kept."""
+
+    in_process: list[WordCodes] = []
 
     def __init__(self, code: Callable[[bytes], int], most: int = 150_000):
         super().__init__()
         self.code, self.most = code, most
+        self.in_process.append(self)
 
     def __missing__(self, word: bytes) -> int:
         made = self[word] = self.code(word)
@@ -72,6 +79,13 @@ class WordCodes(dict):
         return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
 
 
+def release_memory() -> None:
+    """Give back what a task has gathered: Python processes stay on and serve the tasks of other operators."""
+    for codes in WordCodes.in_process:
+        codes.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every run of ``size`` codes."""
     n = max(len(codes) - size + 1, 0)

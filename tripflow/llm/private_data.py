@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 
 import pandas as pd
 import pyarrow as pa
@@ -20,12 +21,15 @@ from pyspark.sql.types import StringType
 
 from tripflow.llm.common import map_batches, may_be_in, stored
 
+# E-mail addresses: what may stand before the @, and what must follow
+LOCAL = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 FORMS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+KINDS = ("email", *FORMS)
 LEARNED = "secret"
 LABELLED = re.compile(r"(?<![\w-])([A-Za-z][\w-]*)(\x20?[=:]\x20?[\"']?)([^\s\"'<>]*[^\s\"'<>.,;:!?()])")
 KEY_LIKE = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_-]{12,}={0,2}")
@@ -37,19 +41,30 @@ def passes_luhn(digits: str) -> bool:
 
 
 def is_valid(kind: str, text: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in text.split("."))
+        parts = (part.lstrip("0") for part in text.split("."))
+        return all(len(part) < 4 and int(part or 0) <= 255 for part in parts)
     digits = "".join(filter(str.isdigit, text))
     return 8 <= len(digits) <= 15 if kind == "phone" else 16 <= len(digits) <= 19 and passes_luhn(digits)
 
 
+def emails(text: str) -> list[tuple[str, int, int]]:
+    """Addresses from the left, none overlapping.  Each @ is looked at once, so time grows with the text's length."""
+    found, free, at = [], 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(LOCAL))
+        free = at + 1
+        if start < at and (domain := DOMAIN.match(text, free)):
+            found.append(("email", start, free := domain.end()))
+        at = text.find("@", free)
+    return found
+
+
 def spans_by_form(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by kind, then start."""
-    found = []
+    found = emails(text)
     for kind, form in FORMS.items():
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+        if kind == "phone" and "+" not in text:
             continue
         found += [(kind, *match.span()) for match in form.finditer(text) if is_valid(kind, match[0])]
     return found
@@ -82,12 +97,12 @@ def scan(docs: DataFrame) -> DataFrame:
     """One row per document: what its text has by form, and its labelled values."""
 
     def find(batch: pa.RecordBatch) -> dict:
-        made: dict[str, list] = {name: [] for name in ("n_email", "n_ip", "n_card", "n_phone", "by_form", "labelled")}
+        made: dict[str, list] = {name: [] for name in (*(f"n_{kind}" for kind in KINDS), "by_form", "labelled")}
         for value in batch.column("text"):
             text = value.as_py() or ""
             found = spans_by_form(text)
             kinds = [kind for kind, _, _ in found]
-            for kind in FORMS:
+            for kind in KINDS:
                 made[f"n_{kind}"].append(kinds.count(kind))
             made["by_form"].append(",".join(f"{kind}:{start}:{end}" for kind, start, end in found))
             made["labelled"].append(labelled_values(text, found))

@@ -74,13 +74,14 @@ def fails_base(counts: str) -> Column:
     return (n < 50) | (100 * repeated > 50 * n)
 
 
-def group_limits(measured: DataFrame, reach: float = 5.0, least_group: int = 200) -> DataFrame:
+def group_limits(measured: DataFrame, reach: float = 5.0, settled: int = 200) -> DataFrame:
     """Lower and upper limit of each measure per (lang, source).
 
     ``measured`` has lang, source and the struct ``counts``.  The limits are
     ``reach`` half-widths (median to upper or lower quartile) from the median.
-    Groups under ``least_group`` documents use their language's sketch, and
-    languages under it the sketch of all documents.
+    A group of n documents has its own limits by the share n / (n + ``settled``)
+    and its language's by the rest; a language's blend with those of all
+    documents in the same way, so no single document switches a group's limits.
     """
     shares = _shares("counts")
     sketches = (
@@ -91,7 +92,7 @@ def group_limits(measured: DataFrame, reach: float = 5.0, least_group: int = 200
     sketches = stored(sketches, "quality-sketches")
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in shares)]
 
-    def limits(level: str) -> Column:
+    def limits(level: str) -> list[Column]:
         made = []
         for name in shares:
             low, middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.5, 0.75))
@@ -100,15 +101,20 @@ def group_limits(measured: DataFrame, reach: float = 5.0, least_group: int = 200
                 (middle - reach * F.greatest(middle - low, least)).alias(f"{name}_from"),
                 (middle + reach * F.greatest(high - middle, least)).alias(f"{name}_to"),
             ]
-        return F.when(F.col("n") >= (0 if level == "all" else least_group), F.struct(*made)).alias(level)
+        return [(F.col("n") / (F.col("n") + settled)).alias(f"{level}_share"), F.struct(*made).alias(level)]
+
+    by_lang = sketches.groupBy("lang").agg(*merged).select(F.col("lang").alias("of_lang"), *limits("by_lang"))
+    of_all = sketches.groupBy(F.lit(1).alias("one")).agg(*merged).select("one", *limits("of_all"))
+
+    def blended(name: str) -> Column:
+        wider = F.col("by_lang_share") * F.col(f"by_lang.{name}") + (1 - F.col("by_lang_share")) * F.col(f"of_all.{name}")
+        return (F.col("own_share") * F.col(f"own.{name}") + (1 - F.col("own_share")) * wider).alias(name)
 
-    by_lang = sketches.groupBy("lang").agg(*merged).select(F.col("lang").alias("of_lang"), limits("by_lang"))
-    of_all = sketches.groupBy(F.lit(1).alias("one")).agg(*merged).select("one", limits("all"))
     return stored(
-        sketches.select("lang", "source", F.lit(1).alias("one"), limits("own"))
+        sketches.select("lang", "source", F.lit(1).alias("one"), *limits("own"))
         .join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
         .join(of_all, "one")
-        .select("lang", "source", F.coalesce("own", "by_lang", "all").alias("limits")),
+        .select("lang", "source", F.struct(*(blended(f"{name}_{end}") for name in shares for end in ("from", "to"))).alias("limits")),
         "quality-limits",
     )
 
