@@ -14,7 +14,7 @@ from tripflow.operators.dedupe import renormalised
 from tripflow.operators.ledger import close_stuck_jobs, closing_events, stuck_jobs
 from tripflow.plans import load
 from tripflow.plans.landing import load_landing, region_averages
-from tripflow.plans.store import read_events, read_trips
+from tripflow.plans.store import read_events, read_trips, start_trips
 from tripflow.schemas import INGESTION_JOBS, JOB_EVENTS, LANDED_FILES, LANDED_TRIPS, STORED_TRIPS
 from tripflow.session import new_run_dir
 
@@ -46,8 +46,9 @@ def test_csv_files_are_loaded_from_their_bytes(spark, tmp_path):
         os.makedirs(folder, exist_ok=True)
         (folder / f"{i}.csv").write_bytes(text.encode("utf-8"))
     run = new_run_dir(spark, "test-landing")
-    stored = spark.createDataFrame([], STORED_TRIPS)
-    result, counters = load_landing(spark, str(tmp_path), manifest(spark, [*FILES, 6]), stored, run)
+    paths = load.LoadPaths(f"{run}/trips", f"{run}/events", f"{run}/rejected", f"{run}/staged")
+    start_trips(spark, paths.trips)
+    result, counters = load_landing(spark, str(tmp_path), manifest(spark, [*FILES, 6]), paths)
     got = {r.file_id: r for r in counters.collect()}
     assert {i: (r.status, r.rows_total, r.rows_processed, r.rows_failed) for i, r in got.items()} == {
         1: ("completed", 3, 2, 1), 2: ("completed", 2, 1, 0), 3: ("completed", 2, 0, 0),
@@ -55,7 +56,7 @@ def test_csv_files_are_loaded_from_their_bytes(spark, tmp_path):
     }
     assert all(r.file_hash == hashlib.sha256(FILES.get(i, "").encode("utf-8")).hexdigest() for i, r in got.items())
     assert {r.region for r in result.appended.collect()} == {"North", 'Old\nTown, "East"'}
-    averages = {r.region: tuple(r)[1:] for r in region_averages(read_trips(spark, f"{run}/trips"), result.appended).collect()}
+    averages = {r.region: tuple(r)[1:] for r in region_averages(read_trips(spark, paths.trips), result.appended).collect()}
     assert averages["North"] == (2, 2, 2, 1.0)
 
 
@@ -66,9 +67,10 @@ def test_a_load_that_breaks_off_fails_its_jobs(spark, monkeypatch):
     monkeypatch.setattr(load, "job_counters", broken)
     run = new_run_dir(spark, "test-broken")
     paths = load.LoadPaths(f"{run}/trips", f"{run}/events", f"{run}/rejected", f"{run}/staged")
+    start_trips(spark, paths.trips)
     files = manifest(spark, [1]).withColumn("header_line", F.lit(NAMES))
     with pytest.raises(ValueError):
-        load.run_load(spark, files, spark.createDataFrame([], LANDED_TRIPS), paths, trips_exist=False)
+        load.run_load(spark, files, spark.createDataFrame([], LANDED_TRIPS), paths)
     events = read_events(spark, paths.events).orderBy("seq").collect()
     assert [e.event for e in events] == ["queued", "processing", "failed"]
     assert len(events[-1].error_message) == 4000 and events[-1].error_message.endswith("disk full")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import duckdb
 import pandas as pd
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from tests.test_functions import bisection_geohash
 from tripflow import queries
 from tripflow.oracles import oracle_sql_texts
-from tripflow.plans.load import LoadPaths, derived_job_id, run_load
-from tripflow.plans.store import import_stored_trips, read_trips
+from tripflow.plans.load import LoadPaths, derived_job_id, new_trips_table, run_load
+from tripflow.plans.store import compact_trips, import_stored_trips, read_trips, trip_commits, write_part
 from tripflow.session import new_run_dir
 from tripflow.sources.tables import Tables
 from tripflow.schemas import TABLE_SCHEMAS
@@ -64,6 +65,38 @@ def test_second_load_appends_nothing(spark, loaded):
     assert table.select("row_hash").distinct().count() == table.count()
 
 
+def test_the_same_files_and_jobs_again_append_nothing(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    t, paths = Tables(spark, folder), new_trips_table(spark, folder, "test-repeat")
+    first = run_load(spark, t.landed_files, t.landed_trips, paths)
+    second = run_load(spark, t.landed_files, t.landed_trips, replace(paths, staged=f"{paths.staged}-2", rejected=f"{paths.rejected}-2"))
+    assert first.appended.count() > 0 == second.appended.count()
+    assert second.counters.where("rows_processed <> 0").count() == 0
+
+
+def test_trips_table_lasts_between_loads(spark, data_dir):
+    """Each load adds one part; queries see it from its commit on, and earlier versions stay readable."""
+    folder = f"{data_dir}/sf0.001"
+    t, paths = Tables(spark, folder), new_trips_table(spark, folder, "test-lasting")
+    counts, stored = [read_trips(spark, paths.trips).count()], t.stored_trips.count()
+    for file in sorted(row.file_id for row in t.landed_files.select("file_id").collect()):
+        own = replace(paths, staged=f"{paths.staged}-{file}")
+        result = run_load(spark, t.landed_files.where(F.col("file_id") == file), t.landed_trips.where(F.col("file_id") == file), own)
+        counts.append(read_trips(spark, paths.trips).count())
+        assert counts[-1] == counts[-2] + result.appended.count()
+    assert counts[0] == stored < counts[-1]
+    # No stored trip was written again: the parts hold the new trips only
+    assert spark.read.parquet(f"{paths.trips}/parts").count() == counts[-1] - stored
+    assert [read_trips(spark, paths.trips, version).count() for version in range(len(counts))] == counts
+
+    write_part(read_trips(spark, paths.trips), paths.trips)  # a load that broke off before its commit
+    assert read_trips(spark, paths.trips).count() == counts[-1]
+    before = sorted(map(tuple, read_trips(spark, paths.trips).collect()))
+    compact_trips(spark, paths.trips)
+    assert sorted(map(tuple, read_trips(spark, paths.trips).collect())) == before
+    assert len(trip_commits(spark, paths.trips)) == 1 and read_trips(spark, paths.trips, 1).count() == counts[1]
+
+
 def test_events_follow_the_job_lifecycle(loaded):
     _, _, _, _, result = loaded
     events = result.events.toPandas().sort_values(["job_id", "seq"])

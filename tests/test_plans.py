@@ -34,6 +34,13 @@ def test_known_fingerprints_are_read_for_touched_weeks_only(spark, data_dir):
     assert "dynamicpruning" in plan_text(fresh)
 
 
+def test_landed_records_are_read_once(spark, data_dir):
+    for name in ("ingest_counters", "job_progress", "load_touched_weeks"):
+        read = getattr(queries, name)(spark, f"{data_dir}/sf0.001").inputFiles()
+        # The records were staged before
+        assert any("planned-load" in file for file in read) and not any("landed_trips.parquet" in file for file in read), name
+
+
 def test_results_ignore_the_session_time_zone(spark, data_dir):
     folder = f"{data_dir}/odd"
     names = ["calendar_columns", "time_buckets", "parse_trip_time", "job_event_payloads", "ingest_metrics",

@@ -110,9 +110,9 @@ def test_status_stream_equals_batch_snapshot_across_restart(spark, data_dir, tmp
     assert sorted(map(tuple, dash.collect())) == sorted(map(tuple, want_dash.select(*dash.columns).collect()))
 
 
-@pytest.mark.parametrize("stopped_step", ["final_events", "job_counters", "refresh_groups"])
+@pytest.mark.parametrize("stopped_step", ["commit_trips", "job_counters", "terminal_events", "refresh_groups"])
 def test_replayed_batch_equals_an_undisturbed_one(spark, data_dir, monkeypatch, stopped_step):
-    """A batch that stopped after the append, or before the group refresh, is loaded again."""
+    """A batch that stopped before or after its trips were committed, or before the group refresh, is loaded again."""
     from tripflow.operators.analytics import trip_groups_daily
     from tripflow.operators.enrich import analytic_trips
     from tripflow.plans import load
@@ -120,7 +120,7 @@ def test_replayed_batch_equals_an_undisturbed_one(spark, data_dir, monkeypatch,
 
     t = Tables(spark, f"{data_dir}/sf0.001")
 
-    def stop(*_):
+    def stop(*_, **__):
         raise RuntimeError("stopped")
 
     def state(replay: bool) -> dict[str, list]:

@@ -42,21 +42,21 @@ def loadable_records(landed_files: DataFrame, landed_trips: DataFrame) -> DataFr
     return with_fingerprint(parse_records(records))
 
 
-def owners(hashed: DataFrame) -> DataFrame:
+def owners(hashed: DataFrame, carried: list[str] = CARRIED) -> DataFrame:
     """One row per fingerprint among valid records: its first record in landed order.
 
-    Output: ``row_hash``, the order key and the carried columns of the owner.
+    Output: ``row_hash``, the order key and the ``carried`` columns of the owner.
     Invalid records share the null fingerprint and carry no candidate, so
     their group is dropped after the aggregate instead of filtering before it.
     """
-    first = F.min(F.when(F.col("valid"), F.struct(*ORDER_KEY, *CARRIED))).alias("owner")
+    first = F.min(F.when(F.col("valid"), F.struct(*ORDER_KEY, *carried))).alias("owner")
     grouped = hashed.groupBy("row_hash").agg(first)
     return grouped.where(F.col("owner").isNotNull()).select("row_hash", "owner.*")
 
 
 def dedupe_batch(hashed: DataFrame) -> DataFrame:
     """``row_hash`` with the owner's ``file_id``, ``line_no`` and ``job_id``."""
-    return owners(hashed).select("row_hash", "file_id", "line_no", "job_id")
+    return owners(hashed, ["job_id"]).select("row_hash", "file_id", "line_no", "job_id")
 
 
 def stored_hashes(stored_trips: DataFrame) -> DataFrame:

@@ -7,21 +7,23 @@ Steps, all as Spark jobs over the landed tables:
 3. parse and classify the records of loadable files; quarantine the rejects;
 4. keep one owner record per fingerprint in landed order (written once), drop fingerprints
    already stored (reading only the stored fingerprints of the weeks the load
-   touches), and append the rest to the trips table by ``week_start``;
-5. count per job what was read, rejected and newly stored, save the counters, publish
-   progress (local mode) and terminal events.
+   touches), and write the rest as a new part of the trips table, by ``week_start``;
+5. publish the progress of local-mode jobs, then commit the part, from which moment
+   queries see it;
+6. count per job what was read, rejected and newly stored, save the counters and publish
+   the terminal events.
 
 ``processing`` is published before the records are read.  When a step throws, the
 load's open jobs are published as ``failed`` with the end of the error.
 
 Counters of newly stored rows come from the rows written, never from
-re-running the plan, because the plan reads the table it appends to.  Only
-one load may write a trips table at a time.
+re-running the plan, because the plan reads the table it adds to.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -30,13 +32,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import day_date, time_bucket, week_start
-from tripflow.operators.dedupe import loadable_records, owners
+from tripflow.operators.dedupe import CARRIED, loadable_records, owners
 from tripflow.operators.enrich import with_cells
 from tripflow.operators.records import keep_rows
 from tripflow.operators.running import running_totals
-from tripflow.plans.store import append_events, append_trips, read_events, read_trips, replace_events
-from tripflow.schemas import QUARANTINE, TRIP_FIELDS, TRIPS
+from tripflow.plans.store import append_events, commit_trips, part_path, read_events, read_trips, replace_events, start_trips, write_part
+from tripflow.schemas import ADDED_TRIPS, QUARANTINE, TRIP_FIELDS, TRIPS
+from tripflow.session import new_run_dir
 from tripflow.sources.landed import registered_files
+from tripflow.sources.tables import table_path
 
 PROGRESS_EVERY = 500
 TERMINAL_EVENTS = ["completed", "failed"]
@@ -97,22 +101,17 @@ def trip_rows(fresh: DataFrame, load_time: dt.datetime) -> DataFrame:
         F.lit(load_time).cast("timestamp_ntz").alias("created_at"),
         "file_id",
         "line_no",
-        "is_stored",
     )
     return with_cells(rows).withColumn("week_start", week_start(c("day_date")))
 
 
-def first_owners(hashed: DataFrame) -> DataFrame:
+def first_owners(hashed: DataFrame, carried: list[str] = CARRIED) -> DataFrame:
     """Owner records of the batch with the week their trip falls in."""
-    return owners(hashed).withColumn("week_start", week_start(day_date(F.col("trip_ts"))))
+    return owners(hashed, carried).withColumn("week_start", week_start(day_date(F.col("trip_ts"))))
 
 
-def unseen_owners(first: DataFrame, trips: DataFrame | None) -> DataFrame:
-    """Owner records whose fingerprint no other job has stored.
-
-    ``is_stored`` marks those that the trips table already holds under the
-    record's own job: an earlier run of the same load appended them before it
-    stopped, so they count as this load's rows but are not appended again.
+def unseen_owners(first: DataFrame, trips: DataFrame) -> DataFrame:
+    """Owner records whose fingerprint ``trips`` does not hold.
 
     Only the stored fingerprints of the weeks the batch touches are read: the
     set of weeks is bounded by the calendar (a few thousand at most), so it is
@@ -121,18 +120,9 @@ def unseen_owners(first: DataFrame, trips: DataFrame | None) -> DataFrame:
     fingerprints share a week.  ``first`` should be materialised: it is read
     for the weeks and for the join.
     """
-    if trips is None:
-        return first.withColumn("is_stored", F.lit(False))
     weeks = F.broadcast(first.select("week_start").distinct())
-    known = trips.join(weeks, "week_start", "left_semi").select(
-        "week_start", "row_hash", F.col("ingestion_job_id").alias("stored_by"), F.lit(True).alias("is_stored")
-    )
-    return (
-        first.join(known, ["week_start", "row_hash"], "left")
-        .where(F.col("is_stored").isNull() | (F.col("stored_by") == F.col("job_id")))
-        .withColumn("is_stored", F.col("is_stored").isNotNull())
-        .drop("stored_by")
-    )
+    known = trips.join(weeks, "week_start", "left_semi").select("week_start", "row_hash")
+    return first.join(known, ["week_start", "row_hash"], "left_anti")
 
 
 # Columns of a classified record that the later steps of a load read.
@@ -245,38 +235,39 @@ def processing_events(jobs: DataFrame, ts: dt.datetime) -> DataFrame:
     return jobs.select(*_event(F.col("job_id"), F.lit(2), "processing", "processing", zero, F.lit(None), ts))
 
 
-def broken_off_events(jobs: DataFrame, error: str, ts: dt.datetime) -> DataFrame:
+def with_last_seq(jobs: DataFrame, progress: DataFrame | None) -> DataFrame:
+    """``jobs`` with ``last_seq``, the place of their terminal event: after queued, processing and the progress steps."""
+    if progress is None:
+        return jobs.withColumn("last_seq", F.lit(3))
+    steps = progress.groupBy("job_id").agg((F.max("step") + 3).alias("last_seq"))
+    return jobs.join(steps, "job_id", "left").withColumn("last_seq", F.coalesce("last_seq", F.lit(3)))
+
+
+def broken_off_events(jobs: DataFrame, progress: DataFrame | None, error: str, ts: dt.datetime) -> DataFrame:
     """A ``failed`` event per job of a load that threw, with the last part of the error."""
     zero, text = [F.lit(0)] * 3, F.lit(error[-MAX_ERROR_CHARS:])
-    return jobs.select(*_event(F.col("job_id"), F.lit(3), "failed", "failed", zero, text, ts))
-
-
-def final_events(counters: DataFrame, progress: DataFrame, ts: dt.datetime) -> DataFrame:
-    """Progress and terminal events per job (sequence 3 onwards)."""
-    steps = progress.select(
-        *_event(
-            F.col("job_id"),
-            F.col("step") + 2,
-            "progress",
-            "processing",
-            [F.col("rows_total"), F.col("rows_processed"), F.col("rows_failed")],
-            F.lit(None),
-            ts,
-        )
-    )
-    n_steps = progress.groupBy("job_id").agg(F.max("step").alias("n_steps"))
-    last = counters.join(n_steps, "job_id", "left").select(
-        *_event(
-            F.col("job_id"),
-            F.coalesce(F.col("n_steps"), F.lit(0)) + 3,
-            F.col("status"),
-            F.col("status"),
-            [F.col("rows_total"), F.col("rows_processed"), F.col("rows_failed")],
-            F.col("error_message"),
-            ts,
-        )
+    return with_last_seq(jobs, progress).select(*_event(F.col("job_id"), F.col("last_seq"), "failed", "failed", zero, text, ts))
+
+
+def progress_events(progress: DataFrame, ts: dt.datetime) -> DataFrame:
+    """One event per progress step (sequence 3 onwards)."""
+    counters = [F.col("rows_total"), F.col("rows_processed"), F.col("rows_failed")]
+    return progress.select(*_event(F.col("job_id"), F.col("step") + 2, "progress", "processing", counters, F.lit(None), ts))
+
+
+def terminal_events(counters: DataFrame, progress: DataFrame, ts: dt.datetime) -> DataFrame:
+    """The last event of each job, with its final counters."""
+    totals, status = [F.col("rows_total"), F.col("rows_processed"), F.col("rows_failed")], F.col("status")
+    return with_last_seq(counters, progress).select(
+        *_event(F.col("job_id"), F.col("last_seq"), status, status, totals, F.col("error_message"), ts)
     )
-    return steps.unionByName(last)
+
+
+def new_trips_table(spark: SparkSession, folder: str, purpose: str) -> LoadPaths:
+    """A new trips table that begins with the folder's stored trips, and where its loads write."""
+    run = new_run_dir(spark, purpose)
+    start_trips(spark, f"{run}/trips", table_path(folder, "stored_trips"))
+    return LoadPaths(f"{run}/trips", f"{run}/job_events", f"{run}/rejected", f"{run}/staged", f"{run}/job_counters")
 
 
 def run_load(
@@ -284,69 +275,64 @@ def run_load(
     landed_files: DataFrame,
     landed_trips: DataFrame,
     paths: LoadPaths,
-    trips_exist: bool = True,
     load_time: dt.datetime | None = None,
-    overwrite_batch: bool = False,
-    prepare_trips: Callable[[], None] | None = None,
+    batch: str | None = None,
+    published: Callable[[], None] = lambda: None,
 ) -> LoadResult:
     """Load every admitted file of ``landed_files`` into the trips table at ``paths.trips``.
 
-    With ``overwrite_batch`` all folders but the trips table belong to this
-    batch alone and are replaced when the batch runs again (stream replays).
-    ``prepare_trips``, if given, creates the trips table; it runs while the
-    batch is classified.  Independent writes are submitted as concurrent Spark
-    jobs from driver threads, so the cluster is not idle while one of them
-    plans or commits.
+    ``batch`` names a load that may run again (a stream's replay): its trips take the
+    place of those its earlier run committed, and all folders but the trips table belong to
+    the batch alone and are replaced.  ``published`` is called each time events were
+    published, while the load goes on.  Independent writes are submitted as concurrent
+    Spark jobs from driver threads, so the cluster is not idle while one of them plans or
+    commits.
     """
-    scratch_mode = "overwrite" if overwrite_batch else "errorifexists"
+    scratch_mode, log_mode = ("overwrite", "overwrite") if batch else ("errorifexists", "append")
     load_time = load_time or _now()
+    load = batch or f"load-{uuid.uuid4().hex[:12]}"
 
-    def write_events(events: DataFrame, part: str) -> None:
-        if overwrite_batch:
+    def publish(events: DataFrame, part: str) -> None:
+        if batch:
             replace_events(events, f"{paths.events}/{part}")
         else:
             append_events(events, paths.events)
+        published()
 
     registered = registered_files(landed_files)
     jobs = registered.select("job_id", "file_id", "source_name", "original_filename", "execution_mode")
-    write_events(queued_events(jobs, load_time).unionByName(processing_events(jobs, _now())), "started")
+    publish(queued_events(jobs, load_time).unionByName(processing_events(jobs, _now())), "started")
+    progress = None
     try:
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            pending = []
-            if prepare_trips is not None:
-                pending.append(pool.submit(prepare_trips))
-
+        with ThreadPoolExecutor(max_workers=2) as pool:
             # The classified batch is written once; every later step reads it, so each
             # record is parsed once and a lost executor costs a re-read, not a re-parse.
             records_path = f"{paths.staged}/records"
             classified = loadable_records(landed_files, landed_trips).select(*STAGED_RECORD_COLUMNS)
             classified.write.mode(scratch_mode).parquet(records_path)
             hashed = spark.read.parquet(records_path)
-            rejects = quarantine(hashed).write.mode("overwrite" if overwrite_batch else "append")
-            pending.append(pool.submit(rejects.parquet, paths.rejected))
+            rejects = pool.submit(quarantine(hashed).write.mode(log_mode).parquet, paths.rejected)
 
             owners_path = f"{paths.staged}/owners"
             first_owners(hashed).write.mode(scratch_mode).parquet(owners_path)
             first = spark.read.parquet(owners_path)
-            for job in pending:
-                job.result()
+            rejects.result()
 
-        trips = read_trips(spark, paths.trips) if trips_exist else None
-        new_path = f"{paths.staged}/new_trips"
-        trip_rows(unseen_owners(first, trips), load_time).write.mode(scratch_mode).parquet(new_path)
-        staged = spark.read.parquet(new_path)
-        append_trips(staged.where(~F.col("is_stored")), paths.trips)
+        part = write_part(trip_rows(unseen_owners(first, read_trips(spark, paths.trips, without=load)), load_time), paths.trips)
+        added = spark.read.schema(ADDED_TRIPS).parquet(part_path(paths.trips, part))
+        progress = progress_steps(hashed, added, registered)
+        publish(progress_events(progress, _now()), "progress")
+        commit_trips(spark, paths.trips, load, part=part)
 
-        appended = staged.select(*TRIPS.fieldNames())
+        appended = added.select(*TRIPS.fieldNames())
         counters = job_counters(registered, hashed, appended)
-        progress = progress_steps(hashed, staged, registered)
-        write_events(final_events(counters, progress, _now()), "ended")
+        publish(terminal_events(counters, progress, _now()), "ended")
     except Exception as error:
-        write_events(broken_off_events(jobs, str(error), _now()), "ended")
+        publish(broken_off_events(jobs, progress, str(error), _now()), "ended")
         raise
     if paths.counters is not None:
         saved = counters.withColumn("saved_at", F.lit(load_time).cast("timestamp_ntz"))
-        saved.write.mode("overwrite" if overwrite_batch else "append").parquet(paths.counters)
+        saved.write.mode(log_mode).parquet(paths.counters)
 
     events = read_events(spark, paths.events).join(jobs.select("job_id"), "job_id", "left_semi")
     rejected = spark.read.schema(QUARANTINE).parquet(paths.rejected).join(jobs.select("job_id"), "job_id", "left_semi")

@@ -1,39 +1,91 @@
 """The loader's own tables on shared storage.
 
-The trips table is Parquet laid out by ``week_start`` and stores the
-fingerprint, so the de-duplication of a later load reads only the
-fingerprints of the weeks that load touches.  Other tables (quarantine, job
-events, ledger versions) are plain Parquet folders.
+The trips table lasts from load to load.  It is a folder with a log of commits and, per
+load, one part laid out by ``week_start`` that stores the fingerprint, so the
+de-duplication of a later load reads only the fingerprints of the weeks that load touches.
+Parts never change: a load that breaks off leaves a part without a commit, which no reader
+sees, and a load that runs again commits a new part in place of its earlier one.  Trips
+stored before the table began stay where they are; a commit names their folder.
+
+One load may write a trips table at a time.  Other tables (quarantine, job events, ledger
+versions) are plain Parquet folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from tripflow.operators.enrich import with_calendar, with_cells, with_coordinates, with_stored_fingerprint
-from tripflow.schemas import JOB_EVENTS, TRIPS
-
-
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TRIPS).parquet(path)
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-
-def append_trips(rows: DataFrame, path: str) -> None:
-    """Append trip rows, one folder per week, files sorted by region and cell.
-
-    The rebalance hint lets adaptive execution cut the rows into output files
-    of the advisory size per week: a busy week is split over several tasks and
-    quiet weeks are coalesced, instead of every task writing a small file for
-    every week it happens to hold.
+from tripflow.operators.enrich import with_calendar, with_cells, with_coordinates, with_stored_fingerprint
+from tripflow.schemas import JOB_EVENTS, STORED_TRIPS, TRIPS
+
+# One row per commit: its number, the load, the part it wrote or the folder of trips it took
+# over, and whether the table begins anew with it.
+COMMITS = "version int, load string, part string, stored_at string, anew boolean"
+
+
+def trip_commits(spark: SparkSession, path: str, version: int | None = None) -> list[Row]:
+    """The commits that make up the table now, or after commit ``version``: the last of each load."""
+    log = spark.read.schema(COMMITS).parquet(f"{path}/commits").orderBy("version").collect()
+    live: dict[str, Row] = {}
+    for row in log:
+        if version is None or row.version <= version:
+            live = {} if row.anew else live
+            live[row.load] = row
+    return list(live.values())
+
+
+def commit_trips(spark: SparkSession, path: str, load: str, part: str | None = None, stored_at: str | None = None,
+                 anew: bool = False) -> int:
+    """Make a written part, or a folder of stored trips, belong to the table; the number of the commit."""
+    version = 0 if anew and part is None else max((row.version for row in trip_commits(spark, path)), default=0) + 1
+    row = spark.createDataFrame([(version, load, part, stored_at, anew)], COMMITS)
+    row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    return version
+
+
+def start_trips(spark: SparkSession, path: str, stored_at: str | None = None) -> None:
+    """Begin a trips table, empty or with the stored trips in the folder ``stored_at``, which are not copied."""
+    commit_trips(spark, path, "stored", stored_at=stored_at, anew=True)
+
+
+def read_trips(spark: SparkSession, path: str, version: int | None = None, without: str | None = None) -> DataFrame:
+    """The trips of the table now or after commit ``version``, those of the load ``without`` left out."""
+    commits = [row for row in trip_commits(spark, path, version) if row.load != without]
+    trips = spark.createDataFrame([], TRIPS)
+    parts = [row.part for row in commits if row.part is not None]
+    if parts:
+        schema = spark.createDataFrame([], TRIPS).withColumn("part", F.lit("")).schema
+        trips = spark.read.schema(schema).parquet(f"{path}/parts").where(F.col("part").isin(parts)).select(*TRIPS.fieldNames())
+    for row in commits:
+        if row.stored_at is not None:
+            stored = stored_as_trips(spark.read.schema(STORED_TRIPS).parquet(row.stored_at))
+            trips = trips.unionByName(stored) if parts else stored
+    return trips
+
+
+def write_part(rows: DataFrame, path: str) -> str:
+    """Write trip rows as a part of the table that does not count yet; the part's name.
+
+    One folder per week, files sorted by region and cell.  The rebalance hint lets adaptive
+    execution cut the rows into output files of the advisory size per week: a busy week is
+    split over several tasks and quiet weeks are coalesced, instead of every task writing a
+    small file for every week it happens to hold.
     """
+    part = f"part-{uuid.uuid4().hex[:12]}"
     (
-        rows.select(*TRIPS.fieldNames())
-        .hint("rebalance", "week_start")
+        rows.hint("rebalance", "week_start")
         .sortWithinPartitions("week_start", "region", "origin_geohash")
-        .write.mode("append")
-        .partitionBy("week_start")
-        .parquet(path)
+        .write.partitionBy("week_start")
+        .parquet(part_path(path, part))
     )
+    return part
+
+
+def part_path(path: str, part: str) -> str:
+    return f"{path}/parts/part={part}"
 
 
 def stored_as_trips(stored_trips: DataFrame) -> DataFrame:
@@ -43,8 +95,19 @@ def stored_as_trips(stored_trips: DataFrame) -> DataFrame:
 
 
 def import_stored_trips(stored_trips: DataFrame, path: str) -> None:
-    """Write a trips table from an existing stored-trips table (no derived columns)."""
-    append_trips(stored_as_trips(stored_trips), path)
+    """Begin a trips table with a copy of stored trips, laid out by week with their fingerprints.
+
+    Worth its one rewrite for a table that many loads will add to: each then reads the
+    fingerprints of its own weeks only.
+    """
+    part = write_part(stored_as_trips(stored_trips), path)
+    start_trips(stored_trips.sparkSession, path)
+    commit_trips(stored_trips.sparkSession, path, "stored", part=part)
+
+
+def compact_trips(spark: SparkSession, path: str) -> None:
+    """Rewrite all parts and stored trips of the table as one part; earlier versions can still be read."""
+    commit_trips(spark, path, "compacted", part=write_part(read_trips(spark, path), path), anew=True)
 
 
 def append_events(events: DataFrame, path: str) -> None:

@@ -12,6 +12,7 @@ they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +27,20 @@ from tripflow.operators.dedupe import loadable_records, owners, stored_hashes
 from tripflow.plans import maintenance as M
 from tripflow.plans.load import (
     LoadPaths,
+    LoadResult,
     derived_job_id,
-    final_events,
     first_owners,
     job_counters,
+    new_trips_table,
     processing_events,
+    progress_events,
     progress_steps,
     quarantine,
     queued_events,
     run_load,
+    terminal_events,
 )
-from tripflow.plans.store import append_events, import_stored_trips, read_events, read_trips, write_version
+from tripflow.plans.store import append_events, read_events, read_trips, write_version
 from tripflow.session import new_run_dir
 from tripflow.sources import landed as S
 from tripflow.sources.csv_files import export_rows, read_trip_csv, write_trip_csv
@@ -280,24 +284,10 @@ def trips_renormalise(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 
-def _load_paths(run: str) -> LoadPaths:
-    return LoadPaths(
-        trips=f"{run}/trips",
-        events=f"{run}/job_events",
-        rejected=f"{run}/rejected",
-        staged=f"{run}/staged",
-        counters=f"{run}/job_counters",
-    )
-
-
-def _full_load(spark: SparkSession, folder: str, purpose: str):
+def _full_load(spark: SparkSession, folder: str, purpose: str) -> tuple[LoadPaths, LoadResult]:
     t = Tables(spark, folder)
-    run = new_run_dir(spark, purpose)
-    paths = _load_paths(run)
-    result = run_load(
-        spark, t.landed_files, t.landed_trips, paths, prepare_trips=lambda: import_stored_trips(t.stored_trips, paths.trips)
-    )
-    return t, run, paths, result
+    paths = new_trips_table(spark, folder, purpose)
+    return paths, run_load(spark, t.landed_files, t.landed_trips, paths)
 
 
 TRIPS_INGEST_COLUMNS = [
@@ -323,19 +313,24 @@ TRIPS_INGEST_COLUMNS = [
 
 def trips_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load all landed files against the stored trips; the rows appended."""
-    _, _, _, result = _full_load(spark, folder, "trips_ingest")
+    _, result = _full_load(spark, folder, "trips_ingest")
     return result.appended.select(*TRIPS_INGEST_COLUMNS)
 
 
 def _planned_new_trips(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """The classified records of a load and the owner records it would store, without writing."""
-    hashed = loadable_records(t.landed_files, t.landed_trips)
-    fresh = D.new_trips_only(first_owners(hashed), stored_hashes(t.stored_trips))
-    return hashed, fresh
+    """The classified records of a load and the owner records it would store, without storing them.
+
+    What the reports need of each record is written once, so the landed records are read and parsed once.
+    """
+    path = f"{new_run_dir(t.spark, 'planned-load')}/records"
+    classified = loadable_records(t.landed_files, t.landed_trips)
+    classified.select(*D.ORDER_KEY, "job_id", "trip_ts", "valid", "row_hash").write.parquet(path)
+    hashed = t.spark.read.parquet(path)
+    return hashed, D.new_trips_only(first_owners(hashed, ["job_id", "trip_ts"]), stored_hashes(t.stored_trips))
 
 
 def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """Final status and counters per job of a load of all landed files, planned without writing.
+    """Final status and counters per job of a load of all landed files, without storing trips.
 
     The counters are those the load records: rows read, rows rejected and
     owner records whose fingerprint is not stored yet.
@@ -357,31 +352,33 @@ def load_job_events(spark: SparkSession, folder: str) -> DataFrame:
     jobs = registered.select("job_id", "file_id", "source_name", "original_filename", "execution_mode")
     path = f"{new_run_dir(spark, 'load_job_events')}/job_events"
     started = queued_events(jobs, now).unionByName(processing_events(jobs, now))
-    append_events(started.unionByName(final_events(counters, progress, now)), path)
+    later = progress_events(progress, now).unionByName(terminal_events(counters, progress, now))
+    append_events(started.unionByName(later), path)
     return read_events(spark, path).select(
         "job_id", "seq", "event", "status", "rows_total", "rows_processed", "rows_failed", "error_message"
     )
 
 
 def job_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Progress counters local-mode jobs publish during a load of all landed files (planned without writing)."""
+    """Progress counters local-mode jobs publish during a load of all landed files, without storing trips."""
     t = Tables(spark, folder)
     hashed, fresh = _planned_new_trips(t)
     return progress_steps(hashed, fresh, registered_files(t.landed_files))
 
 
 def load_touched_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per job, the weeks of the trips a load of all landed files stores (planned without writing)."""
+    """Per job, the weeks of the trips a load of all landed files stores (planned without storing them)."""
     _, fresh = _planned_new_trips(Tables(spark, folder))
     return M.touched_weeks(fresh.withColumnRenamed("job_id", "ingestion_job_id"))
 
 
 def job_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The job ledger after a full load, written as a new ledger version."""
-    t, run, _, result = _full_load(spark, folder, "job_ledger_upsert")
+    t = Tables(spark, folder)
+    _, result = _full_load(spark, folder, "job_ledger_upsert")
     counters = result.counters.join(t.landed_files.select("file_id", "path"), "file_id")
     ledger = M.upsert_ledger(t.ingestion_jobs, counters, result.load_time)
-    path = write_version(ledger, f"{run}/ingestion_jobs", 1)
+    path = write_version(ledger, f"{new_run_dir(spark, 'job_ledger_upsert')}/ingestion_jobs", 1)
     return spark.read.parquet(path).select(
         *[F.col(c).cast("bigint").alias(c) if c.startswith("rows_") else F.col(c) for c in M.LEDGER_COLUMNS]
     )
@@ -389,9 +386,10 @@ def job_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def reingest_idempotence(spark: SparkSession, folder: str) -> DataFrame:
     """Load everything, then load every loadable file again under new jobs; nothing may be appended."""
-    t, run, paths, first = _full_load(spark, folder, "reingest_idempotence")
+    t = Tables(spark, folder)
+    paths, _ = _full_load(spark, folder, "reingest_idempotence")
     again_files = t.landed_files.withColumn("job_id", derived_job_id(F.col("job_id"), "reload"))
-    second_paths = LoadPaths(paths.trips, paths.events, f"{run}/rejected_2", f"{run}/staged_2", paths.counters)
+    second_paths = replace(paths, rejected=f"{paths.rejected}-again", staged=f"{paths.staged}-again")
     second = run_load(spark, again_files, t.landed_trips, second_paths)
     loadable = S.loadable_files(again_files).select("file_id", "job_id")
     appended = second.appended.groupBy(F.col("ingestion_job_id").alias("job_id")).agg(
@@ -418,12 +416,8 @@ def ingest_upload(spark: SparkSession, folder: str, file_id: int | None = None)
     else:
         chosen = spark.createDataFrame([(file_id,)], "file_id bigint")
     files = t.landed_files.join(chosen, "file_id", "left_semi")
-    run = new_run_dir(spark, "ingest_upload")
-    paths = _load_paths(run)
-    result = run_load(
-        spark, files, t.landed_trips.join(chosen, "file_id", "left_semi"), paths,
-        prepare_trips=lambda: import_stored_trips(t.stored_trips, paths.trips),
-    )
+    paths = new_trips_table(spark, folder, "ingest_upload")
+    result = run_load(spark, files, t.landed_trips.join(chosen, "file_id", "left_semi"), paths)
     return result.appended.select(
         "row_hash", "ingestion_job_id", "region", "origin_wkt", "destination_wkt", "trip_ts", "datasource", "week_start"
     )
@@ -432,13 +426,9 @@ def ingest_upload(spark: SparkSession, folder: str, file_id: int | None = None)
 def groups_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Daily groups kept current by recomputing only the weeks a load touched."""
     t = Tables(spark, folder)
-    run = new_run_dir(spark, "groups_incremental")
-    groups_path = f"{run}/trip_groups_daily"
+    groups_path = f"{new_run_dir(spark, 'groups_incremental')}/trip_groups_daily"
     M.write_groups(A.trip_groups_daily(E.analytic_trips(t.stored_trips)), groups_path)
-    paths = _load_paths(run)
-    result = run_load(
-        spark, t.landed_files, t.landed_trips, paths, prepare_trips=lambda: import_stored_trips(t.stored_trips, paths.trips)
-    )
+    paths, result = _full_load(spark, folder, "groups_incremental")
     M.refresh_groups(read_trips(spark, paths.trips), result.appended.select("week_start"), groups_path)
     return spark.read.parquet(groups_path).select(*M.GROUP_COLUMNS)
 
@@ -475,10 +465,7 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
           "region,origin_coord,destination_coord,datetime,datasource", 0, dt.datetime.now().replace(microsecond=0))],
         LANDED_FILES,
     )
-    paths = _load_paths(run)
-    result = run_load(
-        spark, export_file, records, paths, prepare_trips=lambda: import_stored_trips(t.stored_trips, paths.trips)
-    )
+    result = run_load(spark, export_file, records, new_trips_table(spark, folder, "csv_roundtrip"))
     return result.counters.select("rows_total", "rows_failed", "rows_processed")
 
 
@@ -570,10 +557,9 @@ def _landed_file_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed files through the loader; the rows appended once the stream is drained."""
     t = Tables(spark, folder)
-    run = new_run_dir(spark, "stream_ingest")
-    paths = _load_paths(run)
-    import_stored_trips(t.stored_trips, paths.trips)
-    query = start_ingest_stream(spark, _landed_file_stream(spark, folder), t.landed_trips, paths, f"{run}/checkpoint")
+    paths = new_trips_table(spark, folder, "stream_ingest")
+    files = _landed_file_stream(spark, folder)
+    query = start_ingest_stream(spark, files, t.landed_trips, paths, f"{paths.staged}-checkpoint")
     query.awaitTermination()
     jobs = S.job_register(t.landed_files)
     return appended_rows(spark, paths, jobs).select(
@@ -585,13 +571,11 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def trip_groups_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily groups maintained while landed files stream through the loader."""
     t = Tables(spark, folder)
-    run = new_run_dir(spark, "trip_groups_stream")
-    groups_path = f"{run}/trip_groups_daily"
+    groups_path = f"{new_run_dir(spark, 'trip_groups_stream')}/trip_groups_daily"
     M.write_groups(A.trip_groups_daily(E.analytic_trips(t.stored_trips)), groups_path)
-    paths = _load_paths(run)
-    import_stored_trips(t.stored_trips, paths.trips)
+    paths = new_trips_table(spark, folder, "trip_groups_stream")
     query = start_ingest_stream(
-        spark, _landed_file_stream(spark, folder), t.landed_trips, paths, f"{run}/checkpoint", groups_path
+        spark, _landed_file_stream(spark, folder), t.landed_trips, paths, f"{paths.staged}-checkpoint", groups_path
     )
     query.awaitTermination()
     return spark.read.parquet(groups_path).select(*M.GROUP_COLUMNS)

@@ -98,6 +98,9 @@ TRIPS = _schema(
     ("week_start", D),
 )
 
+# A load's part of it also says which record each trip came from.
+ADDED_TRIPS = T.StructType([*TRIPS.fields, *_schema(("file_id", L), ("line_no", L)).fields])
+
 # Quarantined records: the raw fields of a rejected record and why it was rejected.
 QUARANTINE = _schema(
     ("job_id", S), ("file_id", L), ("line_no", L), ("reject_reason", S), *[(name, S) for name in TRIP_FIELDS]
