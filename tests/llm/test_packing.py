@@ -4,6 +4,7 @@ import zlib
 from array import array
 
 import pytest
+from tokenizers import Tokenizer
 
 from tripflow.llm.packing import encoder, pack, plan_slots
 
@@ -14,13 +15,13 @@ def vocabulary():
 
 
 ODD = [None, "", " ", "Plain words, here.", "it's we'll 'tis", "É è Ñandú ÜBER straße İstanbul", "a b c", "é ́x",
-       "<|endoftext|> x", "x1y2 3.14 a-b_c", "ΑΣ σς ǅ", "tab\tnew\nline\x0bv\x1cw\x85z", "日本語 🙂🙂"]
+       "<|endoftext|> x", "a<|endoftext|>b<|startoftext|>, <|other|>", "x1y2 3.14 a-b_c", "ΑΣ σς ǅ", "tab\tnew\nline\x0bv\x1cw\x85z", "日本語 🙂🙂"]
 
 
 @pytest.mark.parametrize("text", ODD)
 def test_ids_equal_those_of_the_whole_text(vocabulary, text):
-    own = encoder(vocabulary)
-    assert own.encode(text) == array("I", own.tokenizer.encode(text or "", add_special_tokens=False).ids).tobytes()
+    ids = Tokenizer.from_file(vocabulary).encode(text or "", add_special_tokens=False).ids
+    assert encoder(vocabulary).encode(text) == array("I", ids).tobytes()
 
 
 def test_plan_places_every_piece_once():

@@ -2,11 +2,13 @@
 
 import itertools
 import random
+import re
+import time
 
 from tripflow.llm.decontamination import drop_contaminated, find_questions
 from tripflow.llm.jaccard_join import keep_one_of_each, similar_documents
 from tripflow.llm.license_scan import NOTICES, align, find_notices, longest_increasing
-from tripflow.llm.private_data import mask_private_data, passes_luhn, private_spans
+from tripflow.llm.private_data import is_valid, mask_private_data, passes_luhn, private_spans, spans_by_form, values_in_context
 
 DOCS = "doc_id long, text string"
 
@@ -92,6 +94,35 @@ def test_values_without_digits_are_found_in_trusted_contexts(spark):
     assert found[10] == "secret:12:24" and found[11] == ""
 
 
+def test_values_are_found_by_the_words_before_them(spark):
+    # Made-up identifiers: some are known by a label, which teaches the words that lead up to others
+    rows = [(i, f"member card AB{i}CDEF{i}0123456 of the year") for i in range(8)] + [(20, "his member card X-77 was lost in 2024"), (21, "of the 12")]
+    rows += [(30 + i, f"see of the AB{i}CDEF{i}9876543 and of the year of the sea of the land of the sky of the day") for i in range(5)]
+    found = {r.doc_id: r.spans for r in private_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[20] == "secret:16:20" and found[21] == ""
+
+
+def test_forms_equal_plain_patterns_and_take_linear_time():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rng = random.Random(6)
+    for _ in range(3000):
+        text = "".join(rng.choice("aB1234@@..-_+ (") for _ in range(rng.randrange(40)))
+        found = [(kind, *match.span()) for kind, form in plain.items() for match in re.finditer(form, text) if kind == "email" or is_valid(kind, match[0])]
+        assert spans_by_form(text) == found
+    started = time.monotonic()
+    for text in ("1" * 300_000, "a" * 300_000 + " @", "1.1.1." + "0" * 300_000 + "1", "@" * 300_000, "a1 " * 100_000):
+        values_in_context(text, spans_by_form(text))
+    assert time.monotonic() - started < 20  # hours, if time grew with the square
+
+
+def test_masking_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "at 10.0.0.1", "a", "b", 5), (1, "at 10.0.0.1", "a", "b", 5), (2, None, None, None, None)],
+                                 "doc_id long, text string, spans string, text_key string, n_chars int")
+    assert sorted(map(tuple, mask_private_data(docs).collect()), key=repr) == [(1, "at <IP>", "a", "b", 7)] * 2 + [(2, None, None, None, None)]
+    assert mask_private_data(docs.limit(0)).count() == 0
+
+
 def test_similar_texts_equal_brute_force(spark):
     rng = random.Random(3)
     word = lambda: f"w{rng.randrange(10**6)}"

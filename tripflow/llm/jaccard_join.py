@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import WordCodes, map_batches, map_groups, may_be_in, stored, text_chunks, window_hashes
+from tripflow.llm.common import WordCodes, map_batches, map_groups, may_be_in, stored, text_chunks, unused_name, window_hashes
 from tripflow.llm.components import components
 
 TOKENS = 128
@@ -273,5 +273,6 @@ def similar_documents(
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of each class, with all its columns; rows that repeat its id stay with it."""
-    others = similar_documents(docs).where("doc_id != class_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(stored(others, "copies"), docs["doc_id"] == F.col("_copy"), "left_anti")
+    copy = unused_name(docs, "copy_of")
+    others = similar_documents(docs).where("doc_id != class_id").select(F.col("doc_id").alias(copy)).distinct()
+    return docs.join(stored(others, "copies"), docs["doc_id"] == F.col(copy), "left_anti")
