@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.fingerprint import trip_fingerprint
-from tripflow.functions.points import in_range, with_point_texts, with_points_parts
+from tripflow.functions.points import POINT_PATTERN, in_range, with_point_texts, with_points_parts
 from tripflow.functions.text import is_blank, strip_ws
 from tripflow.functions.times import parse_trip_time
 from tripflow.schemas import TRIP_FIELDS
@@ -97,7 +97,7 @@ def reject_reason(
     return expr
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, point_pattern: str = POINT_PATTERN) -> DataFrame:
     """Add trimmed, parsed and classified columns to raw records.
 
     Input columns are kept.  Added: ``clean_region``, ``clean_datasource``,
@@ -117,7 +117,9 @@ def parse_records(records: DataFrame) -> DataFrame:
         }
     )
     parsed = with_points_parts(
-        trimmed, {"origin_sent": ("origin_lon", "origin_lat"), "destination_sent": ("destination_lon", "destination_lat")}
+        trimmed,
+        {"origin_sent": ("origin_lon", "origin_lat"), "destination_sent": ("destination_lon", "destination_lat")},
+        point_pattern,
     )
     parsed = parsed.withColumn("trip_ts", parse_trip_time(c("_clean_datetime"))).drop("_clean_datetime")
     parsed = with_point_texts(

@@ -64,6 +64,7 @@ class LoadResult:
     events: DataFrame
     progress: DataFrame
     load_time: dt.datetime
+    load: str  # its name among the commits of the trips table
 
 
 @dataclass
@@ -336,4 +337,4 @@ def run_load(
 
     events = read_events(spark, paths.events).join(jobs.select("job_id"), "job_id", "left_semi")
     rejected = spark.read.schema(QUARANTINE).parquet(paths.rejected).join(jobs.select("job_id"), "job_id", "left_semi")
-    return LoadResult(jobs, counters, appended, rejected, events, progress, load_time)
+    return LoadResult(jobs, counters, appended, rejected, events, progress, load_time, load)

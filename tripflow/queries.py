@@ -24,6 +24,7 @@ from tripflow.operators import quality as Q
 from tripflow.operators import records as R
 from tripflow.operators import dedupe as D
 from tripflow.operators.dedupe import loadable_records, owners, stored_hashes
+from tripflow.plans import corrections as C
 from tripflow.plans import maintenance as M
 from tripflow.plans.load import (
     LoadPaths,
@@ -469,6 +470,22 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return result.counters.select("rows_total", "rows_failed", "rows_processed")
 
 
+def withdraw_sender(spark: SparkSession, folder: str, sender: str | None = None) -> DataFrame:
+    """Load everything, then take back one sender's uploads (default: the sender of the first loadable file)."""
+    t = Tables(spark, folder)
+    paths, result = _full_load(spark, folder, "withdraw_sender")
+    if sender is None:
+        senders = S.registered_files(t.landed_files).where("header_ok").orderBy("landed_at", "file_id")
+        sender = next((row.source_name for row in senders.limit(1).collect()), "")
+    return C.withdraw_sender(spark, t.landed_files, t.ingestion_jobs, paths, result, sender)
+
+
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Load everything, then repair and load the rejected records that are only written in an unusual way."""
+    paths, result = _full_load(spark, folder, "quarantine_repair")
+    return C.repair_quarantine(spark, Tables(spark, folder).landed_files, paths, result)
+
+
 # ---------------------------------------------------------------- ledger and events
 
 
