@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import analytics as A
 from tripflow.operators import enrich as E
+from tripflow.operators import journeys as J
 from tripflow.operators import ledger as L
 from tripflow.operators import quality as Q
 from tripflow.operators import records as R
@@ -178,6 +179,10 @@ def region_datasource_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.region_datasource_counts(Tables(spark, folder).stored_trips)
 
 
+def similar_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return J.similar_trips(Tables(spark, folder).stored_trips)
+
+
 def stored_text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return Q.stored_text_duplicates(Tables(spark, folder).stored_trips)
 
