@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -40,3 +41,21 @@ def test_longest_rule_wins(spark):
         0: ("a.com/x", "block"), 1: ("b.a.com/x/y", "allow"), 2: ("b.a.com/x/y", "allow"), 3: ("com/", "allow"),
         **dict.fromkeys(range(4, 9), (None, "allow")),
     }
+
+
+def test_sweep_equals_a_look_at_every_rule(spark):
+    rng = random.Random(12)
+    host = lambda: ".".join(rng.choice(["a", "b", "ab", "com"]) for _ in range(rng.randint(1, 4)))
+    path = lambda: "/" + "".join(rng.choice("xy/") for _ in range(rng.randrange(5)))
+    rules = [(*rule, rng.choice(["allow", "block"])) for rule in {(host(), path()) for _ in range(150)}]
+    pages = [(at, host(), path()) for at in range(1500)]
+
+    def decided(name, start):
+        fitting = [(len(domain + begin), len(domain), domain + begin, verdict) for domain, begin, verdict in rules
+                   if ("." + name).endswith("." + domain) and start.startswith(begin)]
+        return max(fitting)[2:] if fitting else (None, "block")
+
+    urls = spark.createDataFrame([(at, f"http://{name}{start}") for at, name, start in pages], "page_id long, url string")
+    found = apply_rules(urls, spark.createDataFrame(rules, "host string, path string, verdict string"), otherwise="block").collect()
+    assert {r.page_id: (r.rule, r.verdict) for r in found} == {at: decided(name, start) for at, name, start in pages}
+    assert apply_rules(urls.limit(0), spark.createDataFrame([], "host string, path string, verdict string")).count() == 0

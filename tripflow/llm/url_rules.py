@@ -91,7 +91,7 @@ def apply_rules(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     """One row per page: page_id, host, path, the rule that decided and its verdict.
 
     ``rules`` has host, path and verdict.  A rule fits its host and all subdomains when the path of
-    the url starts with its own; of several the longest text wins, and of equal rules the first
+    the url starts with its own; of several the longest text wins, of those the longest host, and of equal rules the first
     verdict in order.  Pages without a fitting rule get ``otherwise`` and a null rule.  Null urls
     have an empty host and path.
     """
