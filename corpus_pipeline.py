@@ -18,13 +18,15 @@ from tripflow.llm.queries import vocabulary
 
 
 # Documents are long, some very long, so fewer of them than by default go to a Python worker at a time.
-ROWS_PER_BATCH = 1000
-BYTES_PER_BATCH = 4 << 20
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1000,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+}
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
+    for name, limit in BATCH_LIMITS.items():
+        spark.conf.set(name, limit)
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,7 +65,12 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the stages to ``documents``; each one's result is stored and read by the next."""
+    before = {name: spark.conf.get(name) for name in BATCH_LIMITS}
     docs = read(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"stage-{name.replace(' ', '-')}")
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, folder), f"stage-{name.replace(' ', '-')}")
+    finally:
+        for name, limit in before.items():
+            spark.conf.set(name, limit)
     return docs
