@@ -6,8 +6,10 @@ import datetime as dt
 import math
 import random
 
-from tripflow.operators.journeys import EARTH_RADIUS, similar_trips
-from tripflow.schemas import STORED_TRIPS
+from tripflow.functions.places import EARTH_RADIUS
+from tripflow.operators.journeys import similar_trips
+from tripflow.plans.regions import missing_regions
+from tripflow.schemas import LANDED_FILES, LANDED_TRIPS, STORED_TRIPS
 
 
 def over_ground(a, b):
@@ -46,3 +48,30 @@ def test_similar_trips_equal_a_look_at_every_pair(spark):
         want[i] = len(near) - 1, len(set(near))
     got = {r.trip_id: (r.similar_count, r.days) for r in similar_trips(spark.createDataFrame(stored, STORED_TRIPS)).collect()}
     assert got == want and sum(n for n, _ in want.values()) > 300
+
+
+def test_missing_regions_are_those_of_the_nearest_trips(spark):
+    rng = random.Random(10)
+    AT, header = dt.datetime(2025, 5, 1), "region,origin_coord,destination_coord,datetime,datasource"
+    anywhere = lambda: (round(rng.uniform(-180, 180), 5), round(rng.uniform(-90, 90), 5))
+    near = lambda place: (place[0], round(max(min(place[1] + rng.uniform(-0.01, 0.01), 90), -90), 5))
+    text = lambda place: f"POINT ({place[0]:f} {place[1]:f})"
+    known = [(rng.choice("DCBA"), anywhere()) for _ in range(60)]
+    known += [("Z", known[0][1]), ("A", known[0][1])]  # several regions at one place
+    stored = [(i, region, text(place), text((0, 0)), AT, "s", "j", AT) for i, (region, place) in enumerate(known)]
+    stored += [(90, "", text((1, 1)), text((0, 0)), AT, "s", "j", AT), (91, "A", "nowhere", text((0, 0)), AT, "s", "j", AT)]
+    asked = [anywhere() for _ in range(30)] + [near(place) for _, place in known[:30]] + [known[0][1], known[0][1]]
+    row = lambda line, region, origin, time="2025-05-01 10:00:00": (1, line, region, origin, text((0, 0)), time, "a")
+    records = [row(line, " ", text(place)) for line, place in enumerate(asked)]
+    records += [row(900, "A", text((1, 1))), row(901, None, "nowhere"), row(902, "", text((1, 1)), "2025-05-01")]
+    files = spark.createDataFrame([(1, "job", "/in", "1.csv", None, "local", header, 0, AT)], LANDED_FILES)
+    landed = spark.createDataFrame(records, LANDED_TRIPS)
+
+    got = {r.line_no: (r.region, r.distance_m) for r in missing_regions(files, landed, spark.createDataFrame(stored, STORED_TRIPS)).collect()}
+    assert set(got) == set(range(len(asked)))
+    for line, place in enumerate(asked):
+        distance = min(over_ground(place, other) for _, other in known)
+        region = min(region for region, other in known if over_ground(place, other) <= distance + 1e-6)
+        assert got[line][0] == region and abs(got[line][1] - distance) < 1e-3
+    none = missing_regions(files, landed, spark.createDataFrame([], STORED_TRIPS)).collect()
+    assert len(none) == len(asked) and {(r.region, r.distance_m) for r in none} == {(None, None)}

@@ -1,10 +1,7 @@
 """Regular journeys: trips that start, end and run at similar places and times of day.
 
-Places are points in space, not on a map: metres from the centre of the earth along three
-axes.  So no cell edge, pole or meridian parts neighbours, and the straight distance between
-two points tells their distance over ground.  Space is cut into cubes much wider than the
-reach.  A trip lies in one cube at each end and in one part of the day; it looks for others
-there and in those within its reach, which is an equality join.
+A trip lies in one cube of space at each end, much wider than the reach, and in one part of
+the day; it looks for others there and in those within its reach, which is an equality join.
 
 Trips with the same places, time of day and date are counted together first, so one very
 frequent journey does not compare all its trips with each other.
@@ -12,47 +9,17 @@ frequent journey does not compare all its trips with each other.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.places import cubes, in_space, within
 from tripflow.functions.points import in_range, with_points_parts
 from tripflow.functions.text import strip_ws
 
-EARTH_RADIUS = 6_371_008.8
 DAY = 24 * 3600
 ENDS = {"origin": "o", "destination": "d"}
 
 
-def in_space(lon: Column, lat: Column) -> Column:
-    """A place as x, y and z in metres."""
-    ring = F.cos(F.radians(lat)) * EARTH_RADIUS
-    return F.array(ring * F.cos(F.radians(lon)), ring * F.sin(F.radians(lon)), F.sin(F.radians(lat)) * EARTH_RADIUS)
-
-
-def straight(metres: float) -> float:
-    """The straight distance between two points that lie ``metres`` apart over ground."""
-    return 2 * EARTH_RADIUS * math.sin(min(metres / (2 * EARTH_RADIUS), math.pi / 2))
-
-
-def _near(a: Column, b: Column, metres: float) -> Column:
-    squares = (F.pow(F.get(a, axis) - F.get(b, axis), 2) for axis in range(3))
-    return sum(squares, F.lit(0.0)) <= straight(metres) ** 2
-
-
-def _cubes(place: Column, width: float, reach: float) -> Column:
-    """The numbers of the cubes that lie within ``reach`` of a place; with 0, of its own."""
-    spans = []
-    for axis in range(3):
-        first, last = (F.floor((F.get(place, axis) + side) / width) for side in (-reach, reach))
-        spans.append(F.sequence(first, last) if reach else F.array(first))
-    x, y, z = spans
-    side = 2 * int(EARTH_RADIUS / width + 4)
-    number = lambda i: lambda j: lambda k: (i * side + j) * side + k
-    return F.flatten(F.flatten(F.transform(x, lambda i: F.transform(y, lambda j: F.transform(z, lambda k: number(i)(j)(k))))))
-
-
 def similar_trips(stored_trips: DataFrame, metres: float = 1000.0, hours: float = 3.0) -> DataFrame:
     """Per trip: how many others are similar to it, and on how many days it and they ran.
 
@@ -75,18 +42,18 @@ def similar_trips(stored_trips: DataFrame, metres: float = 1000.0, hours: float
     part = lambda clock: F.floor(F.pmod(clock, F.lit(DAY)) * parts / DAY)
     others = by_day.select(
         *(F.col(name).alias(f"other_{name}") for name in same), "day", "n", F.col("region").alias("of_region"),
-        *(F.get(_cubes(F.col(short), width, 0), 0).alias(f"{short}_cube") for short in ENDS.values()), part(F.col("clock")).alias("part"),
+        *(F.get(cubes(F.col(short), width, 0), 0).alias(f"{short}_cube") for short in ENDS.values()), part(F.col("clock")).alias("part"),
     )
     asking = by_day.select(*same).distinct()
     for short in ENDS.values():
-        asking = asking.withColumn(f"{short}_cube", F.explode(_cubes(F.col(short), width, metres)))
+        asking = asking.withColumn(f"{short}_cube", F.explode(cubes(F.col(short), width, metres)))
     at = [part(F.col("clock") + shift) for shift in (-seconds, 0, seconds)]
     asking = asking.withColumn("part", F.explode(F.array_distinct(F.array(*at))))
 
     apart = F.abs(F.col("clock") - F.col("other_clock"))
     found = (
         asking.join(others.withColumnRenamed("of_region", "region"), ["region", "o_cube", "d_cube", "part"])
-        .where(_near(F.col("o"), F.col("other_o"), metres) & _near(F.col("d"), F.col("other_d"), metres))
+        .where(within(F.col("o"), F.col("other_o"), metres) & within(F.col("d"), F.col("other_d"), metres))
         .where(F.least(apart, DAY - apart) <= seconds)
         # First per day, then in all: counts stay small and no day is held in a set
         .groupBy(*same, "day").agg(F.sum("n").alias("n"))

@@ -27,6 +27,7 @@ from tripflow.operators import dedupe as D
 from tripflow.operators.dedupe import loadable_records, owners, stored_hashes
 from tripflow.plans import corrections as C
 from tripflow.plans import maintenance as M
+from tripflow.plans import regions
 from tripflow.plans.load import (
     LoadPaths,
     LoadResult,
@@ -183,6 +184,12 @@ def similar_trips(spark: SparkSession, folder: str) -> DataFrame:
     return J.similar_trips(Tables(spark, folder).stored_trips)
 
 
+def missing_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely region of each record that was sent without one."""
+    t = Tables(spark, folder)
+    return regions.missing_regions(t.landed_files, t.landed_trips, t.stored_trips)
+
+
 def stored_text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return Q.stored_text_duplicates(Tables(spark, folder).stored_trips)
 
