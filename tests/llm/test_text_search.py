@@ -48,6 +48,18 @@ def test_licences_with_similar_notices_are_told_apart(spark):
     assert [found.get(i) for i in range(len(texts))] == list(texts.values())
 
 
+def test_short_and_denied_notices(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT": "MIT", "License: MIT": "MIT", "This project uses the MIT License.": "MIT", "Licensed under GPL-3.0.": "GPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "GPL-3.0", "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "Not licensed under the MIT License.": None, "This is not under GPL-3.0, sorry": None, "Er kam mit dem Zug.": None,
+        "It is not ready. Released under the MIT License.": "MIT", "the New BSD License applies": "BSD-3-Clause",
+    }
+    found = {r.doc_id: r.notice.split()[0] for r in find_notices(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())
+    assert find_notices(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_questions_with_other_values_are_found(spark):
     asked = "Alice Smith has 12 apples and gives 5 apples to Bob at noon, then buys 12 more. How many kg does Alice carry home?"
     other = "Now: Carol Jones has 31 apples and gives 7 apples to Dan at noon, then buys 31 more. How many miles does Carol carry home? ok"

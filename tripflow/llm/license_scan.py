@@ -89,6 +89,14 @@ for _code, _kind in {
         NOTICES.setdefault(f"{_id} short" if _id == "CC-BY-4.0" else f"{_id} full", _full)
         NOTICES.setdefault(f"{_id} code" if _id == "CC-BY-4.0" else f"{_id} short", f"Licensed under [CC {_code} {_version}].")
 NOTICES |= {f"{_id} name {_at}": f"Released under the [{_name}]." for _id, _names in NAMES.items() for _at, _name in enumerate(_names, 1)}
+# Short ways to name a licence: its identifier in a header line or after "under", and its name alone, as in a heading
+for _id in sorted({name.split()[0] for name in NOTICES}):
+    _variants = [_id, f"{_id}-only", f"{_id}-or-later"] if "GPL" in _id else [_id]
+    _lines = [f"{before} {variant}" for variant in _variants for before in ("SPDX-License-Identifier:", "License:", "under", "under the")]
+    NOTICES |= {f"{_id} line {_at}": f"[{_line}]" for _at, _line in enumerate([*_lines, *NAMES.get(_id, [])], 1)}
+NOTICES["MIT heading"] = "[MIT License]"
+NEGATIONS = {"not", "never", "no", "without", "isn't", "aren't", "wasn't", "weren't", "cannot", "unlike"}
+NEGATED_WITHIN = 5  # words before a notice
 EDGES = ".,;:!?\"'()[]{}<>*_#&|…«»“”‘’%$"
 
 
@@ -96,6 +104,16 @@ def plain(word: bytes) -> str:
     return word.decode().strip(EDGES).lower()
 
 
+def is_negated(text: list[bytes], first: int) -> bool:
+    """Whether the words of the same sentence just before ``first`` deny what follows."""
+    for word in reversed(text[max(first - NEGATED_WITHIN, 0) : first]):
+        if word.endswith((b".", b"!", b"?", b";")):
+            return False
+        if plain(word) in NEGATIONS:
+            return True
+    return False
+
+
 def longest_increasing(values: list[int]) -> list[int]:
     """Positions of a longest strictly increasing subsequence."""
     tops: list[int] = []
@@ -182,7 +200,7 @@ class Template:
             first = max(at - self.place - slack, done)
             own = [plain(word) for word in text[first : at - self.place + len(self.words) + slack]]
             pairs = self.align_around(own, start - first)
-            if len(pairs) >= self.least * len(self.words):
+            if len(pairs) >= self.least * len(self.words) and not is_negated(text, first + pairs[0][0]):
                 done = first + pairs[-1][0] + 1
                 made.append((self.name, len(pairs) / len(self.words), first + pairs[0][0], done - 1))
         return made
@@ -191,8 +209,9 @@ class Template:
 def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.75) -> DataFrame:
     """Licence notices in documents: doc_id, notice, coverage, first_word and last_word.
 
-    ``notices`` have the words that must be there unchanged in square brackets.  One row per passage; where passages of several notices overlap, the one with most aligned words
-    stays.  Texts without a notice, null texts among them, give no row; repeated rows give theirs each.
+    ``notices`` have the words that must be there unchanged in square brackets.  One row per passage;
+    where passages of several notices overlap, the one with most aligned words stays.  What is denied
+    just before ("not under the ...") is no notice.  Texts without a notice, null texts among them, give no row; repeated rows give theirs each.
     """
     templates = [Template(name, text, least) for name, text in notices.items() if text.split()]
     signs = frozenset(template.sign for template in templates)
