@@ -280,7 +280,8 @@ def new_trips_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_weekly_average(spark: SparkSession, folder: str, region: str = REGION) -> DataFrame:
     """A region's weekly average straight from the landed records (batch owners, nothing stored)."""
-    first = owners(_loadable(spark, folder)).where(F.col("clean_region") == F.lit(region))
+    # A fingerprint covers the region, so the other regions' records need not be de-duplicated
+    first = owners(R.keep_rows(_loadable(spark, folder), F.col("clean_region") == F.lit(region)), ["trip_ts"])
     weekly = E.with_calendar(first).groupBy("week_start").agg(F.count(F.lit(1)).alias("trip_count"))
     return A.weekly_average_row(weekly, "region", region)
 
