@@ -3,10 +3,13 @@ and results do not depend on the session time zone."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tripflow import queries
 from tripflow.operators.dedupe import loadable_records
-from tripflow.plans.load import first_owners, unseen_owners
+from tripflow.plans.load import batch_weeks, first_owners, unseen_owners
 from tripflow.plans.store import import_stored_trips, read_trips
+from tripflow.schemas import TRIPS
 from tripflow.session import new_run_dir
 from tripflow.sources.tables import Tables
 
@@ -51,3 +54,28 @@ def test_results_ignore_the_session_time_zone(spark, data_dir):
         results[zone] = {n: sorted(map(repr, getattr(queries, n)(spark, folder).collect())) for n in names}
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results["UTC"] == results["America/New_York"] == results["Europe/Prague"]
+
+
+NOON = dt.datetime(2025, 4, 7, 12)
+
+
+def exchanges(df, *columns: str) -> int:
+    """How often rows are moved by a key that holds all these columns."""
+    keys = [line.split("hashpartitioning(")[1] for line in plan_text(df).splitlines() if "hashpartitioning(" in line]
+    return sum(all(f"{column}#" in key for column in columns) for key in keys)
+
+
+def test_owners_are_not_moved_again_to_leave_out_stored_trips(spark):
+    record = ("ab", True, NOON, 1, 2, "job", "North", "cabs", 1.0, 2.0, 1.1, 2.0, NOON)
+    hashed = spark.createDataFrame([record], """row_hash string, valid boolean, landed_at timestamp_ntz, file_id long,
+        line_no long, job_id string, clean_region string, clean_datasource string, origin_lon double, origin_lat double,
+        destination_lon double, destination_lat double, trip_ts timestamp_ntz""")
+    stored = spark.createDataFrame([tuple([None] * len(TRIPS))], TRIPS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = unseen_owners(first_owners(hashed), stored, batch_weeks(hashed))
+        assert exchanges(fresh, "row_hash") == 2  # the records and the stored fingerprints
+        assert fresh.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
