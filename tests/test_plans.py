@@ -7,11 +7,12 @@ import datetime as dt
 
 from tripflow import queries
 from tripflow.operators.dedupe import loadable_records
-from tripflow.plans.load import batch_weeks, first_owners, unseen_owners
+from tripflow.plans.load import batch_weeks, first_owners, new_trips_table, unseen_owners
 from tripflow.plans.store import import_stored_trips, read_trips
-from tripflow.schemas import TRIPS
+from tripflow.schemas import STORED_TRIPS, TRIPS
 from tripflow.session import new_run_dir
 from tripflow.sources.tables import Tables
+from tripflow.streaming.ingest_stream import appended_rows
 
 
 def plan_text(df) -> str:
@@ -59,6 +60,10 @@ def test_results_ignore_the_session_time_zone(spark, data_dir):
 NOON = dt.datetime(2025, 4, 7, 12)
 
 
+def one_stored_trip(spark):
+    return spark.createDataFrame([(1, "North", "POINT (1.0 2.0)", "POINT (1.1 2.0)", NOON, "cabs", "job", NOON)], STORED_TRIPS)
+
+
 def exchanges(df, *columns: str) -> int:
     """How often rows are moved by a key that holds all these columns."""
     keys = [line.split("hashpartitioning(")[1] for line in plan_text(df).splitlines() if "hashpartitioning(" in line]
@@ -79,3 +84,14 @@ def test_owners_are_not_moved_again_to_leave_out_stored_trips(spark):
         assert fresh.count() == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_stored_trips_are_hashed_once_for_many_loads_and_not_read_as_appended(spark):
+    folder = new_run_dir(spark, "stored-test")
+    one_stored_trip(spark).write.parquet(f"{folder}/stored_trips.parquet")
+    for many in (True, False):
+        paths = new_trips_table(spark, folder, "plan-test", many_loads=many)
+        trips = read_trips(spark, paths.trips)
+        assert trips.count() == 1 and any("stored_trips.parquet" in file for file in trips.inputFiles()) != many
+        jobs = spark.createDataFrame([("job",)], "job_id string")
+        assert appended_rows(spark, paths, jobs).count() == 0
