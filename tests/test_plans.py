@@ -6,10 +6,10 @@ from __future__ import annotations
 import datetime as dt
 
 from tripflow import queries
-from tripflow.operators.dedupe import loadable_records
-from tripflow.plans.load import batch_weeks, first_owners, new_trips_table, unseen_owners
+from tripflow.operators.dedupe import dedupe_batch, loadable_records
+from tripflow.plans.load import batch_weeks, file_jobs, first_owners, new_trips_table, trip_rows, unseen_owners
 from tripflow.plans.store import import_stored_trips, read_trips
-from tripflow.schemas import STORED_TRIPS, TRIPS
+from tripflow.schemas import LANDED_FILES, LANDED_TRIPS, STORED_TRIPS, TRIPS
 from tripflow.session import new_run_dir
 from tripflow.sources.tables import Tables
 from tripflow.streaming.ingest_stream import appended_rows
@@ -95,3 +95,18 @@ def test_stored_trips_are_hashed_once_for_many_loads_and_not_read_as_appended(sp
         assert trips.count() == 1 and any("stored_trips.parquet" in file for file in trips.inputFiles()) != many
         jobs = spark.createDataFrame([("job",)], "job_id string")
         assert appended_rows(spark, paths, jobs).count() == 0
+
+
+def test_new_trips_are_gathered_by_week_without_fingerprint_and_job(spark):
+    header, at = "region,origin_coord,destination_coord,datetime,datasource", dt.datetime(2025, 5, 1)
+    files = spark.createDataFrame([(i, f"job-{i}", "/in", f"{i}.csv", "a", "local", header, 0, at) for i in (1, 2)], LANDED_FILES)
+    sent = [(i, line, "North", "POINT (1.5 2.0)", "POINT (1 2)", f"2025-05-0{line} 10:00:00", "a") for i, line in ((1, 2), (2, 2), (2, 3))]
+    records = loadable_records(files, spark.createDataFrame(sent, LANDED_TRIPS))
+    rows = trip_rows(first_owners(records), file_jobs(files), at)
+    node = rows._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RebalancePartitions":
+        node = node.children().head()
+    moved = node.output().mkString(" ")
+    assert "trip_ts" in moved and "row_hash" not in moved and "job_id" not in moved
+    want = {(r.row_hash, r.file_id, r.line_no, r.job_id) for r in dedupe_batch(records).collect()}
+    assert len(want) == 2 and {(r.row_hash, r.file_id, r.line_no, r.ingestion_job_id) for r in rows.collect()} == want
