@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 from tripflow.functions.places import EARTH_RADIUS
 from tripflow.operators.journeys import similar_trips
@@ -50,6 +51,17 @@ def test_similar_trips_equal_a_look_at_every_pair(spark):
     assert got == want and sum(n for n, _ in want.values()) > 300
 
 
+def test_days_of_similar_trips_are_counted_without_moving_a_row_for_each(spark):
+    start = dt.datetime(1969, 11, 1, 8)
+    times = [start + dt.timedelta(days=3 * at // 2) for at in range(200)]
+    ends = ["POINT (0.0 -0.0)", "POINT (-0.0 0.0)"]
+    rows = [(at, "A", f"POINT (18.05 {59.3 + at // 4 * 1e-6:f})", ends[at % 2], time, "s", "j", time) for at, time in enumerate(times)]
+    similar = similar_trips(spark.createDataFrame(rows, STORED_TRIPS))
+    moved_by = re.findall(r"hashpartitioning\(([^)]*)\)", similar._jdf.queryExecution().executedPlan().toString())
+    assert sum("day#" in keys for keys in moved_by) == 1  # trips are counted by day before they are compared, not afterwards
+    assert {(r.similar_count, r.days) for r in similar.collect()} == {(199, len({time.date() for time in times}))}
+
+
 def test_missing_regions_are_those_of_the_nearest_trips(spark):
     rng = random.Random(10)
     AT, header = dt.datetime(2025, 5, 1), "region,origin_coord,destination_coord,datetime,datasource"

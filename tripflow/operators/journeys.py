@@ -9,7 +9,7 @@ frequent journey does not compare all its trips with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.places import cubes, in_space, within
@@ -18,6 +18,12 @@ from tripflow.functions.text import strip_ws
 
 DAY = 24 * 3600
 ENDS = {"origin": "o", "destination": "d"}
+ASKED = ["asked_1", "asked_2"]
+
+
+def asked(same: list[str]) -> list[Column]:
+    """A short name of 128 bits for what trips with the same places and time of day look for."""
+    return [F.xxhash64(F.lit(seed), *same).alias(name) for seed, name in enumerate(ASKED)]
 
 
 def similar_trips(stored_trips: DataFrame, metres: float = 1000.0, hours: float = 3.0) -> DataFrame:
@@ -44,7 +50,7 @@ def similar_trips(stored_trips: DataFrame, metres: float = 1000.0, hours: float
         *(F.col(name).alias(f"other_{name}") for name in same), "day", "n", F.col("region").alias("of_region"),
         *(F.get(cubes(F.col(short), width, 0), 0).alias(f"{short}_cube") for short in ENDS.values()), part(F.col("clock")).alias("part"),
     )
-    asking = by_day.select(*same).distinct()
+    asking = known.where("readable").select(*same).distinct()
     for short in ENDS.values():
         asking = asking.withColumn(f"{short}_cube", F.explode(cubes(F.col(short), width, metres)))
     at = [part(F.col("clock") + shift) for shift in (-seconds, 0, seconds)]
@@ -55,11 +61,13 @@ def similar_trips(stored_trips: DataFrame, metres: float = 1000.0, hours: float
         asking.join(others.withColumnRenamed("of_region", "region"), ["region", "o_cube", "d_cube", "part"])
         .where(within(F.col("o"), F.col("other_o"), metres) & within(F.col("d"), F.col("other_d"), metres))
         .where(F.least(apart, DAY - apart) <= seconds)
-        # First per day, then in all: counts stay small and no day is held in a set
-        .groupBy(*same, "day").agg(F.sum("n").alias("n"))
-        .groupBy(*same).agg(F.sum("n").alias("n"), F.count("*").alias("days"))
+        .select(*asked(same), F.unix_date("day").alias("date"), "n")
+        # Days as bits of a number for 64 of them: a trip has few rows to move, on however many days others ran
+        .groupBy(*ASKED, F.floor(F.col("date") / 64).alias("days_from"))
+        .agg(F.sum("n").alias("n"), F.bit_or(F.expr("shiftleft(1L, CAST(pmod(date, 64) AS INT))")).alias("ran"))
+        .groupBy(*ASKED).agg(F.sum("n").alias("n"), F.sum(F.bit_count("ran")).alias("days"))
     )
-    return known.join(found, same, "left").select(
+    return known.select("trip_id", *asked(same)).join(found, ASKED, "left").select(
         "trip_id", F.coalesce(F.col("n") - 1, F.lit(0)).cast("bigint").alias("similar_count"),
         F.coalesce("days", F.lit(1)).cast("bigint").alias("days"),
     )
