@@ -17,6 +17,8 @@ from tripflow.plans.landing import load_landing, region_averages
 from tripflow.plans.store import read_events, read_trips, start_trips
 from tripflow.schemas import INGESTION_JOBS, JOB_EVENTS, LANDED_FILES, LANDED_TRIPS, STORED_TRIPS
 from tripflow.session import new_run_dir
+from tripflow.sources.tables import stream_table
+from tripflow.streaming.ingest_stream import start_ingest_stream
 
 NAMES = "region,origin_coord,destination_coord,datetime,datasource"
 TURNED = "datasource,datetime,region,destination_coord,origin_coord"
@@ -60,6 +62,23 @@ def test_csv_files_are_loaded_from_their_bytes(spark, tmp_path):
     assert averages["North"] == (2, 2, 2, 1.0)
 
 
+def test_reads_of_a_streamed_batch_share_one_broadcast_of_its_files(spark):
+    run, plans = new_run_dir(spark, "test-shared"), []
+    manifest(spark, [1]).withColumn("header_line", F.lit(NAMES)).write.parquet(f"{run}/landed_files.parquet")
+    paths = load.LoadPaths(f"{run}/trips", f"{run}/events", f"{run}/rejected", f"{run}/staged")
+    start_trips(spark, paths.trips)
+
+    def records(files):
+        reads = [spark.range(n).withColumnRenamed("id", "file_id").join(F.broadcast(files.select("file_id")), "file_id") for n in (2, 3, 4)]
+        rows = reads[0].union(reads[1]).union(reads[2])
+        assert len(rows.collect()) == 3
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return spark.createDataFrame([], LANDED_TRIPS)
+
+    start_ingest_stream(spark, stream_table(spark, run, "landed_files"), records, paths, f"{run}/checkpoint").awaitTermination()
+    assert [plan.count("ReusedExchange") for plan in plans] == [2]
+
+
 def test_a_load_that_breaks_off_fails_its_jobs(spark, monkeypatch):
     def broken(*_):
         raise ValueError("x" * 5000 + "disk full")
